@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from wellmetrics.operators.common import COLUMN, VALUE, long_form, numeric_columns, quartile_columns
 from wellmetrics.operators.stats import shape_moments
 
-_V = F.col(VALUE)
+def _v():
+    return F.col(VALUE)
 
 
 def edge(i: Column, lo: Column, hi: Column, k: Column) -> Column:
@@ -62,7 +63,7 @@ def _binned_counts(values: DataFrame, bounds: DataFrame, keys: list[str], small:
     """Rows ``(*keys, bin, lower, upper, count)`` with every bin 0..k-1 present."""
     b = bounds.select(*keys, "_lo", "_hi", "_k")
     joined = values.join(F.broadcast(b) if small else b, keys)
-    counts = joined.groupBy(*keys, bin_index(_V, F.col("_lo"), F.col("_hi"), F.col("_k")).alias("bin")).agg(
+    counts = joined.groupBy(*keys, bin_index(_v(), F.col("_lo"), F.col("_hi"), F.col("_k")).alias("bin")).agg(
         F.count(F.lit(1)).alias("count")
     )
     all_bins = b.select(*keys, "_lo", "_hi", "_k", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("bin"))
@@ -82,12 +83,12 @@ def histogram(df: DataFrame, cols: Sequence[str] | None = None, bins: int = 10)
     column). Rows ``(column_name, bin, lower, upper, count, col_min, col_max, col_mean,
     col_median)``; a column with no values has no rows."""
     cols = list(cols) if cols is not None else numeric_columns(df)
-    values = long_form(df, cols).where(_V.isNotNull())
+    values = long_form(df, cols).where(_v().isNotNull())
     stats = values.groupBy(COLUMN).agg(
-        F.min(_V).alias("_min"),
-        F.max(_V).alias("_max"),
-        F.avg(_V).alias("col_mean"),
-        F.percentile(_V, F.lit(0.5)).alias("col_median"),
+        F.min(_v()).alias("_min"),
+        F.max(_v()).alias("_max"),
+        F.avg(_v()).alias("col_mean"),
+        F.percentile(_v(), F.lit(0.5)).alias("col_median"),
     )
     bounds = _bounds(stats).withColumn("_k", F.lit(bins))
     hist = _binned_counts(values, bounds, [COLUMN], small=True)
@@ -114,10 +115,10 @@ def auto_histogram(
     src = df
     for b in by:
         src = src.where(F.col(b).isNotNull())
-    values = long_form(src, cols, by).where(_V.isNotNull())
+    values = long_form(src, cols, by).where(_v().isNotNull())
     keys = [*by, COLUMN]
     stats = values.groupBy(*keys).agg(
-        F.count(_V).alias("_n"), F.min(_V).alias("_min"), F.max(_V).alias("_max"), *quartile_columns(prefix="_")
+        F.count(_v()).alias("_n"), F.min(_v()).alias("_min"), F.max(_v()).alias("_max"), *quartile_columns(prefix="_")
     )
     bounds = _bounds(stats)
     bounds = bounds.withColumn(

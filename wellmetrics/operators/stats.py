@@ -23,17 +23,18 @@ from wellmetrics.operators.common import (
     require_columns,
 )
 
-_V = F.col(VALUE)
+def _v():
+    return F.col(VALUE)
 
 
 def _basic_aggs():
     return [
-        F.count(_V).alias("count"),
-        F.avg(_V).alias("mean"),
-        F.stddev_samp(_V).alias("std"),
-        F.min(_V).alias("min"),
+        F.count(_v()).alias("count"),
+        F.avg(_v()).alias("mean"),
+        F.stddev_samp(_v()).alias("std"),
+        F.min(_v()).alias("min"),
         *quartile_columns(),
-        F.max(_V).alias("max"),
+        F.max(_v()).alias("max"),
     ]
 
 
@@ -81,13 +82,13 @@ def grouped_summary(
         # One row per chosen column: a size known before the job runs.
         fences = F.broadcast(fences)
     # Null-safe keys: the null-key rows were removed above, so plain equality joins suffice.
-    flagged = long.where(_V.isNotNull()).join(fences, [*by, COLUMN]).where(
-        (_V < F.col("_lo")) | (_V > F.col("_hi"))
+    flagged = long.where(_v().isNotNull()).join(fences, [*by, COLUMN]).where(
+        (_v() < F.col("_lo")) | (_v() > F.col("_hi"))
     )
     outliers = flagged.groupBy(*by, COLUMN).agg(
         F.count(F.lit(1)).alias("outliers"),
-        F.min(_V).alias("outlier_min"),
-        F.max(_V).alias("outlier_max"),
+        F.min(_v()).alias("outlier_min"),
+        F.max(_v()).alias("outlier_max"),
     )
     out = stats.join(outliers, [*by, COLUMN], "left")
     denominator = F.col("rows") if pct_of_rows else F.col("count")
@@ -139,9 +140,9 @@ def distribution_shape(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     long = long_form(df, cols)
     agg = long.groupBy(COLUMN).agg(
         *shape_moments(),
-        F.percentile(_V, F.lit(0.5)).alias("median"),
-        F.min(_V).alias("min"),
-        F.max(_V).alias("max"),
+        F.percentile(_v(), F.lit(0.5)).alias("median"),
+        F.min(_v()).alias("min"),
+        F.max(_v()).alias("max"),
     )
     guard = (F.col("n") > 2) & (F.col("_m2") > 0)
     return agg.select(
@@ -192,10 +193,10 @@ def approx_summary(
     by = list(by)
     long = long_form(_drop_null_keys(df, by), cols, by)
     accuracy = int(round(1.0 / relative_error))
-    q = F.percentile_approx(_V, [0.25, 0.5, 0.75], accuracy)
+    q = F.percentile_approx(_v(), [0.25, 0.5, 0.75], accuracy)
     return (
         long.groupBy(*by, COLUMN)
-        .agg(F.count(_V).alias("n"), q.alias("_q"))
+        .agg(F.count(_v()).alias("n"), q.alias("_q"))
         .select(
             *by,
             COLUMN,

@@ -30,7 +30,8 @@ from wellmetrics.operators.common import (
     timestamp_columns,
 )
 
-_V = F.col(VALUE)
+def _v():
+    return F.col(VALUE)
 
 
 def _dated_long(df: DataFrame, date: str, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -44,9 +45,9 @@ def _dated_long(df: DataFrame, date: str, cols: Sequence[str], by: Sequence[str]
 def monthly_stats(df: DataFrame, date: str, cols: Sequence[str]) -> DataFrame:
     """Per column and month ``yyyy-MM``: mean, min, max and count of the values that have a
     date. Months without values are absent."""
-    long = _dated_long(df, date, cols).where(_V.isNotNull())
+    long = _dated_long(df, date, cols).where(_v().isNotNull())
     return long.groupBy(COLUMN, month_label(F.col("_ts")).alias("month")).agg(
-        F.avg(_V).alias("mean"), F.min(_V).alias("min"), F.max(_V).alias("max"), F.count(_V).alias("count")
+        F.avg(_v()).alias("mean"), F.min(_v()).alias("min"), F.max(_v()).alias("max"), F.count(_v()).alias("count")
     )
 
 
@@ -81,7 +82,7 @@ def resample(df: DataFrame, date: str, cols: Sequence[str], by: Sequence[str] =
     else:
         joined = long.withColumn("grain", grains.select("grain").scalar())
     bucketed = joined.withColumn("bucket", period_end(F.col("_ts"), F.col("grain")))
-    agg = bucketed.groupBy(*by, COLUMN, "grain", "bucket").agg(F.avg(_V).alias("mean"), F.count(_V).alias("count"))
+    agg = bucketed.groupBy(*by, COLUMN, "grain", "bucket").agg(F.avg(_v()).alias("mean"), F.count(_v()).alias("count"))
     return agg.where(F.col("count") > 0)
 
 
@@ -138,8 +139,8 @@ def fit_buckets(buckets: DataFrame, keys: Sequence[str], order: str = "bucket",
 
 
 def _monthly_buckets(df: DataFrame, date: str, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    long = _dated_long(df, date, cols, by).where(_V.isNotNull())
-    return long.groupBy(*by, COLUMN, month_label(F.col("_ts")).alias("bucket")).agg(F.avg(_V).alias("mean"))
+    long = _dated_long(df, date, cols, by).where(_v().isNotNull())
+    return long.groupBy(*by, COLUMN, month_label(F.col("_ts")).alias("bucket")).agg(F.avg(_v()).alias("mean"))
 
 
 def linear_trend(df: DataFrame, date: str, cols: Sequence[str], grain: str = "month") -> DataFrame:
