@@ -5,6 +5,7 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from the TEST_DATA_DIR enviro
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -67,7 +68,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -80,6 +81,8 @@ def _norm(v):
             pass
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist"):
         return tuple(v.tolist())
     if isinstance(v, list):

@@ -10,16 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellmetrics.operators import categories, correlation, histogram, stats
 from wellmetrics.operators.common import double_columns, string_columns
 from wellmetrics.plans.sqltext import csv, fin
-from wellmetrics.plans.tables import jobs
-
-# The 26 double measure columns of the job table, in table order.
-JOB_MEASURES = (
-    "cost_usd", "solvent_m3", "acid_m3", "divergent_m3", "inhibitor_m3", "neutralizer_m3",
-    "linear_gel_m3", "treated_water_m3", "brine_m3", "water_m3", "liquid_displacement_m3",
-    "nitrogen_displacement_m3", "total_fluid_m3", "top_depth", "base_depth", "qo_before",
-    "qo_after", "qo_diff", "ptp_before", "ptp_after", "ptp_diff", "pwf_before", "pwf_after",
-    "pwf_diff", "revenue_usd", "reaction_hours",
-)
+from wellmetrics.plans.tables import JOB_MEASURES, JOB_TEXT, jobs
 
 SUMMARY_COLUMNS = ("cost_usd", "qo_before", "qo_after", "total_fluid_m3", "reaction_hours")
 SHAPE_COLUMNS = ("qo_before", "qo_after", "cost_usd", "reaction_hours", "base_depth")
@@ -338,13 +329,8 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.top_categories(df, string_columns(df), 10)
 
 
-def _job_text_columns() -> tuple[str, ...]:
-    return ("region", "lease", "field", "well_name", "latitude", "longitude", "permit", "well_category",
-            "intervention_type", "company", "contract", "sensor_nodal", "report_date", "formation", "remarks")
-
-
 TOP_CATEGORIES_SQL = f"""
-WITH c AS (SELECT column_name, value, count(*) AS count FROM {_text_long_sql(_job_text_columns())}
+WITH c AS (SELECT column_name, value, count(*) AS count FROM {_text_long_sql(JOB_TEXT)}
            WHERE value IS NOT NULL GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) AS rank FROM c)
 SELECT column_name, CAST(rank AS INTEGER) AS rank, value, count FROM r WHERE rank <= 10

@@ -77,3 +77,19 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "drilling_runs")
+
+
+# Column kinds of the stimulation job table, in table order.
+JOB_IDS = ("job_id", "file_id", "source_row")
+JOB_TEXT = (
+    "region", "lease", "field", "well_name", "latitude", "longitude", "permit", "well_category",
+    "intervention_type", "company", "contract", "sensor_nodal", "report_date", "formation", "remarks",
+)
+JOB_TIMESTAMPS = ("job_date", "loaded_at")
+JOB_MEASURES = (
+    "cost_usd", "solvent_m3", "acid_m3", "divergent_m3", "inhibitor_m3", "neutralizer_m3",
+    "linear_gel_m3", "treated_water_m3", "brine_m3", "water_m3", "liquid_displacement_m3",
+    "nitrogen_displacement_m3", "total_fluid_m3", "top_depth", "base_depth", "qo_before",
+    "qo_after", "qo_diff", "ptp_before", "ptp_after", "ptp_diff", "pwf_before", "pwf_after",
+    "pwf_diff", "revenue_usd", "reaction_hours",
+)
