@@ -32,8 +32,7 @@ def dedupe_well_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CURRENT_READINGS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY recorded_at DESC,
-         CASE WHEN isnan(oil_bbl) THEN 1 ELSE 0 END DESC, oil_bbl DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY recorded_at DESC, oil_bbl DESC NULLS LAST, well_id DESC NULLS LAST, reading_date DESC NULLS LAST, field DESC NULLS LAST, operator DESC NULLS LAST, water_cut_pct DESC NULLS LAST, gas_oil_ratio DESC NULLS LAST, pressure_psi DESC NULLS LAST, temperature_f DESC NULLS LAST, api_gravity DESC NULLS LAST, source DESC NULLS LAST) AS rn
   FROM well_readings) WHERE rn = 1
 """
 
