@@ -16,6 +16,15 @@ from pyspark.sql import types as T
 # whole (trimmed) text and give a real calendar date.
 DATE_PATTERNS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy", "yyyy.MM.dd")
 
+# Digit shapes of the layouts above, checked before parsing so junk text never reaches the
+# (much slower) date parser.
+_PATTERN_SHAPES = {
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "dd/MM/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
+    "yyyy.MM.dd": r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$",
+}
+
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
@@ -61,9 +70,12 @@ def month_label(ts: Column) -> Column:
 def parse_date_text(c: Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
     """Parse typed-in date text to ``timestamp_ntz``: first whole-text match wins, else null."""
     trimmed = F.trim(c)
-    return F.coalesce(
-        *[F.try_to_timestamp(trimmed, F.lit(p)).cast(T.TimestampNTZType()) for p in patterns]
-    )
+    parsed = []
+    for p in patterns:
+        value = F.try_to_timestamp(trimmed, F.lit(p)).cast(T.TimestampNTZType())
+        shape = _PATTERN_SHAPES.get(p)
+        parsed.append(F.when(trimmed.rlike(shape), value) if shape else value)
+    return F.coalesce(*parsed)
 
 
 def parse_decimal_text(c: Column) -> Column:

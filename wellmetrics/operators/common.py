@@ -77,12 +77,6 @@ def text_long_form(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -
     return wide.unpivot(list(by), list(cols), COLUMN, VALUE)
 
 
-def quartile_columns(value: str = VALUE, prefix: str = "") -> list[Column]:
-    """Exact q1, median and q3 with linear interpolation between order statistics."""
-    q = F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return [q[0].alias(prefix + "q1"), q[1].alias(prefix + "median"), q[2].alias(prefix + "q3")]
-
-
 def positions(df: DataFrame, order_by: Sequence[Column], name: str = "position") -> DataFrame:
     """Add the 0-based position of every row in ``order_by`` order without a single-partition
     window: rows are range-partitioned and sorted, each partition numbers its rows, and a small
@@ -116,3 +110,60 @@ def rank_within(
     """1-based ``row_number`` within each partition group."""
     w = Window.partitionBy(*[col(p) for p in partition_by]).orderBy(*order_by)
     return df.withColumn(name, F.row_number().over(w))
+
+
+def exact_quantiles(
+    values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]
+) -> DataFrame:
+    """Exact quantiles per group with linear interpolation between order statistics (position
+    ``p * (n - 1)`` from 0), without holding a group in one task.
+
+    Repeated values are first collapsed to ``(value, weight)`` on each partition. The distinct
+    values are range-partitioned by ``(*keys, value)``, so even a group holding a third of all
+    rows spreads over many tasks; running weights inside each partition plus the totals of the
+    partitions before it give every value its rank interval; the values at the needed ranks are
+    then picked by an ordinary aggregate. Output: ``(*keys, *names)``, one row per group with a
+    value.
+    """
+    keys = list(keys)
+    v = F.col(value)
+    weights = values.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
+    ranged = weights.repartitionByRange(*[F.col(k) for k in keys], v).withColumn("_part", F.spark_partition_id())
+    inner = Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = ranged.withColumn("_run", F.sum("_w").over(inner))
+    parts = ranged.groupBy("_part", *keys).agg(F.sum("_w").alias("_pw"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    # One row per partition and group: bounded by partitions x groups, not by rows.
+    parts = parts.select(
+        "_part",
+        *keys,
+        F.coalesce(F.sum("_pw").over(earlier), F.lit(0)).alias("_off"),
+        F.sum("_pw").over(whole).alias("_n"),
+    )
+    pos = {}
+    for i, p in enumerate(probs):
+        at = F.lit(float(p)) * (F.col("_n") - 1)
+        pos[f"_lo{i}"] = F.floor(at)
+        pos[f"_hi{i}"] = F.ceil(at)
+        pos[f"_fr{i}"] = at - F.floor(at)
+    parts = parts.withColumns(pos)
+    placed = ranged.join(parts, ["_part", *keys])
+    end = F.col("_off") + F.col("_run")
+    start = end - F.col("_w")
+
+    def at_rank(r):
+        return F.max(F.when((start <= r) & (r < end), v))
+
+    picked = placed.groupBy(*keys).agg(
+        *[at_rank(F.col(f"_lo{i}")).alias(f"_vlo{i}") for i in range(len(probs))],
+        *[at_rank(F.col(f"_hi{i}")).alias(f"_vhi{i}") for i in range(len(probs))],
+        *[F.max(f"_fr{i}").alias(f"_fr{i}") for i in range(len(probs))],
+    )
+    return picked.select(
+        *keys,
+        *[
+            (F.col(f"_vlo{i}") + F.col(f"_fr{i}") * (F.col(f"_vhi{i}") - F.col(f"_vlo{i}"))).alias(n)
+            for i, n in enumerate(names)
+        ],
+    )

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellmetrics.operators.common import COLUMN, VALUE, long_form, numeric_columns, quartile_columns
+from wellmetrics.operators.common import COLUMN, VALUE, exact_quantiles, long_form, numeric_columns
 from wellmetrics.operators.stats import shape_moments
 
 def _v():
@@ -85,11 +85,9 @@ def histogram(df: DataFrame, cols: Sequence[str] | None = None, bins: int = 10)
     cols = list(cols) if cols is not None else numeric_columns(df)
     values = long_form(df, cols).where(_v().isNotNull())
     stats = values.groupBy(COLUMN).agg(
-        F.min(_v()).alias("_min"),
-        F.max(_v()).alias("_max"),
-        F.avg(_v()).alias("col_mean"),
-        F.percentile(_v(), F.lit(0.5)).alias("col_median"),
+        F.min(_v()).alias("_min"), F.max(_v()).alias("_max"), F.avg(_v()).alias("col_mean")
     )
+    stats = stats.join(exact_quantiles(values, [COLUMN], VALUE, (0.5,), ("col_median",)), COLUMN)
     bounds = _bounds(stats).withColumn("_k", F.lit(bins))
     hist = _binned_counts(values, bounds, [COLUMN], small=True)
     return hist.join(F.broadcast(stats), COLUMN).select(
@@ -117,9 +115,8 @@ def auto_histogram(
         src = src.where(F.col(b).isNotNull())
     values = long_form(src, cols, by).where(_v().isNotNull())
     keys = [*by, COLUMN]
-    stats = values.groupBy(*keys).agg(
-        F.count(_v()).alias("_n"), F.min(_v()).alias("_min"), F.max(_v()).alias("_max"), *quartile_columns(prefix="_")
-    )
+    stats = values.groupBy(*keys).agg(F.count(_v()).alias("_n"), F.min(_v()).alias("_min"), F.max(_v()).alias("_max"))
+    stats = stats.join(exact_quantiles(values, keys, VALUE, (0.25, 0.75), ("_q1", "_q3")), keys)
     bounds = _bounds(stats)
     bounds = bounds.withColumn(
         "_k", auto_bin_count(F.col("_n"), F.col("_min"), F.col("_max"), F.col("_q1"), F.col("_q3"), max_bins)

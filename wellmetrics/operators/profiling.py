@@ -47,41 +47,76 @@ def filter_class(data_type: T.DataType) -> str:
     return "categorical"
 
 
-def _profile(df: DataFrame, distinct, declared: Mapping[str, str] | None, name: str) -> DataFrame:
+def _present_text(c: Column, data_type: T.DataType) -> Column:
+    """A present value as text for exact distinct counting: NaN is missing and -0.0 counts as
+    0.0, as in SQL comparisons; Java's shortest double text is unique per value."""
+    if is_floating(data_type):
+        c = F.when(~F.isnan(c), F.when(c == 0, F.lit(0.0)).otherwise(c))
+    return c.cast("string")
+
+
+def _assemble(df: DataFrame, counts: DataFrame, distinct: DataFrame, declared, name: str) -> DataFrame:
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        v = _present(col(f.name), f.dataType)
-        aggs += [F.count(v).alias(f"_n{i}"), distinct(v).alias(f"_d{i}")]
-    wide = df.agg(*aggs)
     declared = declared or {}
-    rows = []
-    for i, f in enumerate(fields):
-        nulls = F.col("_rows") - F.col(f"_n{i}")
-        rows.append(
-            F.struct(
-                F.lit(f.name).alias(COLUMN),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col("_rows").alias("rows"),
-                nulls.alias("nulls"),
-                F.when(F.col("_rows") > 0, 100.0 * nulls / F.col("_rows")).alias("null_pct"),
-                F.col(f"_d{i}").cast("bigint").alias(name),
-                F.lit(declared.get(f.name, filter_class(f.dataType))).alias("filter_class"),
-            )
+    rows = counts.select(F.inline(F.array(*[
+        F.struct(
+            F.lit(i).alias("_i"),
+            F.lit(f.name).alias(COLUMN),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.col("_rows").alias("rows"),
+            (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"),
+            F.lit(declared.get(f.name, filter_class(f.dataType))).alias("filter_class"),
         )
-    return wide.select(F.inline(F.array(*rows)))
+        for i, f in enumerate(fields)
+    ])))
+    # One row per column of the table on each side of the join.
+    out = rows.join(F.broadcast(distinct), "_i", "left")
+    return out.select(
+        COLUMN,
+        "data_type",
+        "rows",
+        "nulls",
+        F.when(F.col("rows") > 0, 100.0 * F.col("nulls") / F.col("rows")).alias("null_pct"),
+        F.coalesce(F.col("_d"), F.lit(0)).cast("bigint").alias(name),
+        "filter_class",
+    )
+
+
+def _null_counts(df: DataFrame) -> DataFrame:
+    fields = df.schema.fields
+    return df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(_present(col(f.name), f.dataType)).alias(f"_n{i}") for i, f in enumerate(fields)],
+    )
 
 
 def profile_columns(df: DataFrame, dictionary: Mapping[str, str] | None = None) -> DataFrame:
     """Per column: Spark type name, rows, nulls (NaN counts as null), null percentage, exact
     distinct count of present values, and filter class. ``dictionary`` maps column names to a
-    declared class, which beats the class inferred from the type. One aggregate pass."""
-    return _profile(df, F.count_distinct, dictionary, "distinct_count")
+    declared class, which beats the class inferred from the type.
+
+    Distinct values are counted on a stacked ``(column, value)`` form: each partition drops its
+    repeats before the shuffle, and one small count per column follows.
+    """
+    fields = df.schema.fields
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_i"), _present_text(col(f.name), f.dataType).alias("_v")) for i, f in enumerate(fields)
+    ])))
+    distinct = stacked.where(F.col("_v").isNotNull()).distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("_d"))
+    return _assemble(df, _null_counts(df), distinct, dictionary, "distinct_count")
 
 
-def approx_profile_columns(df: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Like ``profile_columns`` with HyperLogLog++ distinct estimates, for very large tables."""
-    out = _profile(df, lambda v: F.approx_count_distinct(v, relative_sd), None, "distinct_approx")
+def approx_profile_columns(df: DataFrame, relative_sd: float = 0.015) -> DataFrame:
+    """Like ``profile_columns`` with HyperLogLog++ distinct estimates: constant memory per
+    column, merged across partitions, for tables too large for exact distinct counts."""
+    fields = df.schema.fields
+    sketches = df.agg(*[
+        F.approx_count_distinct(_present(col(f.name), f.dataType), relative_sd).alias(f"_a{i}") for i, f in enumerate(fields)
+    ])
+    distinct = sketches.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.col(f"_a{i}").alias("_d")) for i in range(len(fields))
+    ])))
+    out = _assemble(df, _null_counts(df), distinct, None, "distinct_approx")
     return out.select(COLUMN, "rows", "nulls", "null_pct", "distinct_approx")
 
 

@@ -17,9 +17,9 @@ from wellmetrics.operators.common import (
     COLUMN,
     VALUE,
     clean_value,
+    exact_quantiles,
     long_form,
     numeric_columns,
-    quartile_columns,
     require_columns,
 )
 
@@ -33,11 +33,16 @@ def _basic_aggs():
         F.avg(_v()).alias("mean"),
         F.stddev_samp(_v()).alias("std"),
         F.min(_v()).alias("min"),
-        *quartile_columns(),
         F.max(_v()).alias("max"),
     ]
 
 
+def with_quartiles(stats: DataFrame, long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join exact q1, median and q3 of each group's values onto per-group statistics."""
+    quartiles = exact_quantiles(long, keys, VALUE, (0.25, 0.5, 0.75), ("q1", "median", "q3"))
+    return stats.join(quartiles, list(keys), "left")
+
+
 def describe(df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Per numeric column (and group): count, mean, sample std, min, quartiles, max.
 
@@ -45,7 +50,8 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[str]
     """
     cols = list(cols) if cols is not None else [c for c in numeric_columns(df) if c not in by]
     long = long_form(_drop_null_keys(df, by), cols, by)
-    return long.groupBy(*by, COLUMN).agg(*_basic_aggs()).select(
+    stats = long.groupBy(*by, COLUMN).agg(*_basic_aggs())
+    return with_quartiles(stats, long, [*by, COLUMN]).select(
         *by, COLUMN, "count", "mean", "std", "min", "q1", "median", "q3", "max"
     )
 
@@ -69,9 +75,8 @@ def grouped_summary(
     by = list(by)
     require_columns(df, list(cols) + by)
     long = long_form(_drop_null_keys(df, by), cols, by)
-    stats = long.groupBy(*by, COLUMN).agg(
-        *_basic_aggs(), F.count(F.lit(1)).alias("rows")
-    ).withColumns(
+    stats = long.groupBy(*by, COLUMN).agg(*_basic_aggs(), F.count(F.lit(1)).alias("rows"))
+    stats = with_quartiles(stats, long, [*by, COLUMN]).withColumns(
         {
             "_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
             "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),
@@ -138,12 +143,8 @@ def distribution_shape(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     kurtosis. Skewness and kurtosis are null when n <= 2 or the variance is 0."""
     cols = list(cols) if cols is not None else numeric_columns(df)
     long = long_form(df, cols)
-    agg = long.groupBy(COLUMN).agg(
-        *shape_moments(),
-        F.percentile(_v(), F.lit(0.5)).alias("median"),
-        F.min(_v()).alias("min"),
-        F.max(_v()).alias("max"),
-    )
+    agg = long.groupBy(COLUMN).agg(*shape_moments(), F.min(_v()).alias("min"), F.max(_v()).alias("max"))
+    agg = agg.join(exact_quantiles(long, [COLUMN], VALUE, (0.5,), ("median",)), COLUMN, "left")
     guard = (F.col("n") > 2) & (F.col("_m2") > 0)
     return agg.select(
         COLUMN,

@@ -109,9 +109,9 @@ def apply_uploads(spark: SparkSession, rows: DataFrame, files: DataFrame, root:
         else:
             merged = current.merge_latest(spark.read.parquet(current_path), updates, ["job_id"], JOB_ORDER)
         merged.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(b, path)], "batch int, path string").write.mode("append").parquet(
-            os.path.join(root, "_commits")
-        )
+        spark.range(1).select(F.lit(b).cast("int").alias("batch"), F.lit(path).alias("path")).write.mode(
+            "append"
+        ).parquet(os.path.join(root, "_commits"))
         current_path = path
     if current_path is None:
         return rows.limit(0)
