@@ -221,3 +221,30 @@ def test_json_safe_timestamps(spark):
     )
     got = [tuple(r) for r in paging.json_safe(df).collect()]
     assert got == [("2020-01-02T03:04:05", None), ("2020-01-02T03:04:05.120000", 1.5)]
+
+
+def test_distributed_quantiles_match_numpy_and_one_pass(spark):
+    from wellmetrics.operators.common import distributed_quantiles, grouped_stats
+
+    rng = np.random.default_rng(1)
+    rows = []
+    for _ in range(6000):
+        # One group holds most rows, with many repeated values, as a hot key would.
+        g = "hot" if rng.random() < 0.7 else str(rng.integers(0, 5))
+        v = float(np.round(rng.gamma(2, 3), 1)) if rng.random() > 0.05 else None
+        rows.append((g, v))
+    rows += [("single", 5.0), ("five", 1.0), ("five", 2.0), ("five", 3.0), ("five", 4.0), ("five", 100.0), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, value double").repartition(6)
+    probs, names = (0.25, 0.5, 0.75), ("q1", "median", "q3")
+    got = {r["g"]: (r["q1"], r["median"], r["q3"]) for r in distributed_quantiles(df, ["g"], "value", probs, names).collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "value"]).dropna()
+    for g, part in pdf.groupby("g"):
+        assert got[g] == pytest.approx(tuple(np.quantile(part["value"], probs)))
+    assert "empty" not in got
+    aggs = [F.count("value").alias("n")]
+    one = {r["g"]: tuple(r) for r in grouped_stats(df, ["g"], aggs, "value", probs, names, True).collect()}
+    many = {r["g"]: tuple(r[c] for c in ["g", "n", *names]) for r in grouped_stats(df, ["g"], aggs, "value", probs, names, False).collect()}
+    for g in one:
+        assert one[g][:2] == many[g][:2]
+        if one[g][2] is not None:
+            assert one[g][2:] == pytest.approx(many[g][2:])

@@ -112,11 +112,59 @@ def rank_within(
     return df.withColumn(name, F.row_number().over(w))
 
 
+# Largest group whose values one task may hold for an exact percentile (about 100 MB).
+MAX_VALUES_IN_ONE_TASK = 2_000_000
+
+
+def fits_in_one_task(df: DataFrame, max_values: int = MAX_VALUES_IN_ONE_TASK) -> bool:
+    """True when the table has at most ``max_values`` rows, so no group of one column's values
+    can exceed that bound. Counting rows reads only Parquet metadata and row counts."""
+    return df.count() <= max_values
+
+
+def percentile_columns(value: str, probs: Sequence[float], names: Sequence[str]) -> list[Column]:
+    """One-pass exact quantile aggregates; use only where ``fits_in_one_task`` holds."""
+    q = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]))
+    return [q[i].alias(n) for i, n in enumerate(names)]
+
+
+def grouped_stats(
+    values: DataFrame,
+    keys: Sequence[str],
+    aggs: Sequence[Column],
+    value: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    small: bool,
+) -> DataFrame:
+    """Per-group aggregates plus exact quantiles of ``value``: in the same pass when the source
+    is ``small``, else joined from ``distributed_quantiles``."""
+    keys = list(keys)
+    if small:
+        return values.groupBy(*keys).agg(*aggs, *percentile_columns(value, probs, names))
+    stats = values.groupBy(*keys).agg(*aggs)
+    return stats.join(distributed_quantiles(values, keys, value, probs, names), keys, "left")
+
+
 def exact_quantiles(
+    values: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    small: bool = False,
+) -> DataFrame:
+    """Exact quantiles per group, one-pass when ``small`` else distributed."""
+    if small:
+        out = values.where(F.col(value).isNotNull()).groupBy(*keys).agg(*percentile_columns(value, probs, names))
+        return out.select(*keys, *names)
+    return distributed_quantiles(values, keys, value, probs, names)
+
+
+def distributed_quantiles(
     values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
-    """Exact quantiles per group with linear interpolation between order statistics (position
-    ``p * (n - 1)`` from 0), without holding a group in one task.
+    """Exact quantiles per group (linear interpolation) without holding a group in one task.
 
     Repeated values are first collapsed to ``(value, weight)`` on each partition. The distinct
     values are range-partitioned by ``(*keys, value)``, so even a group holding a third of all

@@ -17,7 +17,8 @@ from wellmetrics.operators.common import (
     COLUMN,
     VALUE,
     clean_value,
-    exact_quantiles,
+    fits_in_one_task,
+    grouped_stats,
     long_form,
     numeric_columns,
     require_columns,
@@ -37,10 +38,8 @@ def _basic_aggs():
     ]
 
 
-def with_quartiles(stats: DataFrame, long: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join exact q1, median and q3 of each group's values onto per-group statistics."""
-    quartiles = exact_quantiles(long, keys, VALUE, (0.25, 0.5, 0.75), ("q1", "median", "q3"))
-    return stats.join(quartiles, list(keys), "left")
+QUARTILES = (0.25, 0.5, 0.75)
+QUARTILE_NAMES = ("q1", "median", "q3")
 
 
 def describe(df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -50,8 +49,9 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[str]
     """
     cols = list(cols) if cols is not None else [c for c in numeric_columns(df) if c not in by]
     long = long_form(_drop_null_keys(df, by), cols, by)
-    stats = long.groupBy(*by, COLUMN).agg(*_basic_aggs())
-    return with_quartiles(stats, long, [*by, COLUMN]).select(
+    small = fits_in_one_task(df)
+    stats = grouped_stats(long, [*by, COLUMN], _basic_aggs(), VALUE, QUARTILES, QUARTILE_NAMES, small)
+    return stats.select(
         *by, COLUMN, "count", "mean", "std", "min", "q1", "median", "q3", "max"
     )
 
@@ -75,8 +75,10 @@ def grouped_summary(
     by = list(by)
     require_columns(df, list(cols) + by)
     long = long_form(_drop_null_keys(df, by), cols, by)
-    stats = long.groupBy(*by, COLUMN).agg(*_basic_aggs(), F.count(F.lit(1)).alias("rows"))
-    stats = with_quartiles(stats, long, [*by, COLUMN]).withColumns(
+    small = fits_in_one_task(df)
+    stats = grouped_stats(
+        long, [*by, COLUMN], [*_basic_aggs(), F.count(F.lit(1)).alias("rows")], VALUE, QUARTILES, QUARTILE_NAMES, small
+    ).withColumns(
         {
             "_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
             "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),
@@ -143,8 +145,8 @@ def distribution_shape(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     kurtosis. Skewness and kurtosis are null when n <= 2 or the variance is 0."""
     cols = list(cols) if cols is not None else numeric_columns(df)
     long = long_form(df, cols)
-    agg = long.groupBy(COLUMN).agg(*shape_moments(), F.min(_v()).alias("min"), F.max(_v()).alias("max"))
-    agg = agg.join(exact_quantiles(long, [COLUMN], VALUE, (0.5,), ("median",)), COLUMN, "left")
+    aggs = [*shape_moments(), F.min(_v()).alias("min"), F.max(_v()).alias("max")]
+    agg = grouped_stats(long, [COLUMN], aggs, VALUE, (0.5,), ("median",), fits_in_one_task(df))
     guard = (F.col("n") > 2) & (F.col("_m2") > 0)
     return agg.select(
         COLUMN,
