@@ -248,3 +248,17 @@ def test_distributed_quantiles_match_numpy_and_one_pass(spark):
         assert one[g][:2] == many[g][:2]
         if one[g][2] is not None:
             assert one[g][2:] == pytest.approx(many[g][2:])
+
+
+def test_ranked_within_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    from wellmetrics.operators.common import ranked_within
+
+    rng = np.random.default_rng(9)
+    rows = [("big" if rng.random() < 0.8 else "small", int(rng.integers(0, 10**6)), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, c long, id long").repartition(5)
+    order = [F.col("c").desc(), F.col("id")]
+    got = {r["id"]: r["rank"] for r in ranked_within(df, ["g"], order).collect()}
+    want = {r["id"]: r["rank"] for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
+    assert got == want

@@ -14,6 +14,7 @@ from wellmetrics.operators.common import (
     COLUMN,
     VALUE,
     rank_within,
+    ranked_within,
     require_columns,
     string_columns,
     text_long_form,
@@ -35,7 +36,8 @@ def category_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     )
     # One row per chosen column.
     out = counts.join(F.broadcast(totals), COLUMN)
-    out = rank_within(out, [COLUMN], [F.col("count").desc(), F.col(VALUE)])
+    # Every value is ranked, so a column with many values must not sit in one task.
+    out = ranked_within(out, [COLUMN], [F.col("count").desc(), F.col(VALUE)])
     return out.select(
         COLUMN,
         VALUE,

@@ -107,11 +107,31 @@ def ranked(df: DataFrame, order_by: Sequence[Column], name: str = "rank") -> Dat
 def rank_within(
     df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], name: str = "rank"
 ) -> DataFrame:
-    """1-based ``row_number`` within each partition group."""
+    """1-based ``row_number`` within each partition group, as a window. Use it for top-k cuts
+    (Spark then keeps only k rows per group on each partition) or for groups of known small
+    size; ``ranked_within`` ranks groups of any size."""
     w = Window.partitionBy(*[col(p) for p in partition_by]).orderBy(*order_by)
     return df.withColumn(name, F.row_number().over(w))
 
 
+def ranked_within(
+    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], name: str = "rank"
+) -> DataFrame:
+    """1-based rank within each group for groups of any size: rows are range-partitioned by
+    ``(*partition_by, *order_by)``, so a large group spreads over many tasks; each task numbers
+    its slice of a group, and the sizes of the group's earlier slices give the offset."""
+    keys = [col(p) for p in partition_by]
+    ranged = df.repartitionByRange(*keys, *order_by).withColumn("_part", F.spark_partition_id())
+    local = Window.partitionBy("_part", *keys).orderBy(*order_by)
+    ranged = ranged.withColumn("_local", F.row_number().over(local))
+    sizes = ranged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition and group: bounded by partitions x groups, not by rows.
+    offsets = sizes.select("_part", *keys, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_off"))
+    out = ranged.join(offsets, ["_part", *partition_by])
+    return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("int")).drop("_part", "_local", "_off")
+
+
 # Largest group whose values one task may hold for an exact percentile (about 100 MB).
 MAX_VALUES_IN_ONE_TASK = 2_000_000
 

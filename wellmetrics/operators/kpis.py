@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wellmetrics.functions import col, finite, month_label, rint_round
+from wellmetrics.functions import col, finite, month_label, parse_date_text, rint_round
 from wellmetrics.operators.common import clean_value, ranked, require_columns
 from wellmetrics.operators.roles import resolve_all, resolve_role
 
@@ -236,10 +237,14 @@ def average_cost_per_well(df: DataFrame, well: str = "well_name", cost: str = "c
 
 
 def monthly_production(df: DataFrame, date: str = "reading_date", production: str = "oil_bbl") -> DataFrame:
-    """Mean production per calendar month over rows with a date and a value."""
+    """Mean production per calendar month over rows with a date and a value. Text dates are
+    parsed first; text that is not a date drops its row."""
     require_columns(df, [date, production])
     v = _measure(df, production)
-    rows = df.select(month_label(col(date)).alias("month"), v.alias("_v")).where(
+    when = col(date)
+    if isinstance(df.schema[date].dataType, T.StringType):
+        when = parse_date_text(when)
+    rows = df.select(month_label(when).alias("month"), v.alias("_v")).where(
         F.col("month").isNotNull() & F.col("_v").isNotNull()
     )
     return rows.groupBy("month").agg(F.avg("_v").alias("mean_oil"), F.count(F.lit(1)).alias("n"))

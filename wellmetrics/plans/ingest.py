@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ def load_job_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = rows.join(outcomes.where(F.col("status") == "loaded").select("file_id"), "file_id", "left_semi")
     standard = {v: k for k, v in CANONICAL_TO_JOB_COLUMN.items()}
     named = loaded.select(*[F.col(c).alias(standard.get(c, c)) for c in rows.columns])
-    named.write.partitionBy("file_id").parquet(new_folder(spark, "job_table"))
+    named.write.parquet(new_folder(spark, "job_table"))
     return outcomes
 
 
@@ -102,13 +103,14 @@ def apply_uploads(spark: SparkSession, rows: DataFrame, files: DataFrame, root:
         if b in done:
             current_path = done[b]
             continue
-        path = os.path.join(root, f"version={b}")
+        # A fresh folder per attempt: a batch replayed after a stop never overwrites anything.
+        path = os.path.join(root, f"version={b}-{uuid.uuid4().hex}")
         updates = tagged.where(F.col("_batch") == b).drop("_batch").select(*rows.columns)
         if current_path is None:
             merged = current.latest_rows(updates, ["job_id"], JOB_ORDER)
         else:
             merged = current.merge_latest(spark.read.parquet(current_path), updates, ["job_id"], JOB_ORDER)
-        merged.write.mode("overwrite").parquet(path)
+        merged.write.parquet(path)
         spark.range(1).select(F.lit(b).cast("int").alias("batch"), F.lit(path).alias("path")).write.mode(
             "append"
         ).parquet(os.path.join(root, "_commits"))

@@ -2,8 +2,7 @@
 
 No spreadsheet library is needed: a workbook is a zip of XML parts. Each workbook is loaded as
 one binary row and decoded where it lies by ``mapInPandas`` (shared strings, sparse cells, date
-styles, day serials of the 1900 date system), so a folder of workbooks decodes in parallel,
-one task per file at most.
+styles, day serials of the 1900 date system), so a folder of workbooks decodes in parallel.
 """
 
 from __future__ import annotations
@@ -175,7 +174,6 @@ def read_excel(spark: SparkSession, path: str | Sequence[str], schema: T.StructT
     """The first sheet of every workbook under ``path``, its header row matched to ``schema``
     by name, as one typed table. Columns absent from a sheet are null."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
-    # One workbook per task at most, so decoding spreads over the cluster.
-    count = max(1, files.rdd.getNumPartitions())
-    files = files.select("content").repartition(max(count, spark.sparkContext.defaultParallelism))
-    return files.mapInPandas(_decoder(schema), schema)
+    # The file source packs workbooks into splits by size, so decoding spreads over the
+    # cluster without moving any file's bytes through a shuffle.
+    return files.select("content").mapInPandas(_decoder(schema), schema)
