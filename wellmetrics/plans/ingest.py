@@ -55,15 +55,20 @@ def validation_rules():
 
 def validate_and_quarantine_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every job row: valid rows go to a clean table, failing rows with their reason to a
-    quarantine table; the two tables together hold every input row once."""
+    quarantine table; the two tables together hold every input row once. Both are written in
+    one pass over the job table, as the two outcome folders of one write."""
     checked = jobs(spark, data_dir).withColumn("reason", current.validation_reason(validation_rules()))
-    clean_path = new_folder(spark, "jobs_clean")
-    quarantine_path = new_folder(spark, "jobs_quarantine")
-    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(clean_path)
-    checked.where(F.col("reason").isNotNull()).write.parquet(quarantine_path)
+    checked = checked.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    root = new_folder(spark, "jobs_checked")
+    checked.write.partitionBy("outcome").parquet(root)
     keys = ["job_id", "file_id", "source_row"]
-    good = spark.read.parquet(clean_path).select(*keys, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
-    bad = spark.read.parquet(quarantine_path).select(*keys, F.lit(False).alias("valid"), "reason")
+    # Read with the known schema, so an outcome without rows (no folder) reads as empty; the
+    # outcome filter prunes to one folder.
+    written = spark.read.schema(checked.schema).parquet(root)
+    clean = written.where(F.col("outcome") == "clean")
+    quarantine = written.where(F.col("outcome") == "quarantine")
+    good = clean.select(*keys, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+    bad = quarantine.select(*keys, F.lit(False).alias("valid"), "reason")
     return good.unionByName(bad)
 
 
