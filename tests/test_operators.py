@@ -262,3 +262,20 @@ def test_ranked_within_matches_a_window(spark):
     got = {r["id"]: r["rank"] for r in ranked_within(df, ["g"], order).collect()}
     want = {r["id"]: r["rank"] for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
     assert got == want
+
+
+def test_per_well_decline_matches_numpy(spark):
+    from wellmetrics.operators.trends import fit_buckets, monthly_buckets
+
+    rows = []
+    for well, slope in ((1, -3.0), (2, 0.5)):
+        for m in (1, 2, 4, 7):
+            for day in (3, 17):
+                rows.append((well, dt.datetime(2021, m, day), 100.0 + slope * m + day * 0.1))
+    df = spark.createDataFrame(rows, "well_id long, reading_date timestamp_ntz, oil_bbl double")
+    fits = {r["well_id"]: r for r in fit_buckets(monthly_buckets(df, "reading_date", ["oil_bbl"], ["well_id"]), ["well_id", "column_name"]).collect()}
+    for well in (1, 2):
+        means = [np.mean([v for w, d, v in rows if w == well and d.month == m]) for m in (1, 2, 4, 7)]
+        slope, intercept = np.polyfit(np.arange(4), means, 1)
+        assert fits[well]["slope"] == pytest.approx(slope) and fits[well]["intercept"] == pytest.approx(intercept)
+    assert fits[1]["direction"] == "down" and fits[2]["direction"] == "up"

@@ -138,7 +138,8 @@ def fit_buckets(buckets: DataFrame, keys: Sequence[str], order: str = "bucket",
     )
 
 
-def _monthly_buckets(df: DataFrame, date: str, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def monthly_buckets(df: DataFrame, date: str, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Mean of each column's values per calendar month (``bucket`` as ``yyyy-MM``) and group."""
     long = _dated_long(df, date, cols, by).where(_v().isNotNull())
     return long.groupBy(*by, COLUMN, month_label(F.col("_ts")).alias("bucket")).agg(F.avg(_v()).alias("mean"))
 
@@ -149,7 +150,7 @@ def linear_trend(df: DataFrame, date: str, cols: Sequence[str], grain: str = "mo
     if grain == "auto":
         buckets = resample(df, date, cols).select(COLUMN, "bucket", "mean")
     elif grain == "month":
-        buckets = _monthly_buckets(df, date, cols)
+        buckets = monthly_buckets(df, date, cols)
     else:
         raise ValueError(f"unknown grain {grain!r}")
     return fit_buckets(buckets, [COLUMN])
@@ -170,7 +171,7 @@ def grouped_trend(df: DataFrame, date: str, column: str, by: Sequence[str]) -> D
 def trend_line(df: DataFrame, date: str, column: str) -> DataFrame:
     """Monthly means of ``column`` with the fitted value at each position and a strength label
     from ``abs(r)``: strong above 0.7, moderate above 0.3, else weak."""
-    buckets = _monthly_buckets(df, date, [column])
+    buckets = monthly_buckets(df, date, [column])
     fit = fit_buckets(buckets, [COLUMN])
     w = Window.partitionBy(COLUMN).orderBy("bucket")
     pts = buckets.withColumn("x", (F.row_number().over(w) - 1).cast("int"))

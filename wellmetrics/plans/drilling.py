@@ -40,3 +40,21 @@ SELECT rig_name, runs, footage, mean_hours, CASE WHEN h <> 0 THEN footage / h EN
        CASE WHEN h + n <> 0 THEN n / (h + n) END AS npt_share
 FROM t
 """
+
+
+def npt_by_hole_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where drilling time is lost: runs, footage, mean drilling time, rate of penetration and
+    non-productive share per hole section and rig."""
+    return kpis.drilling_efficiency(
+        runs(spark, data_dir), ["hole_section", "rig_name"], "footage_ft", "drilling_hours", "npt_hours"
+    )
+
+
+NPT_BY_HOLE_SECTION_SQL = f"""
+WITH t AS (SELECT hole_section, rig_name, count(*) AS runs, {sum0('footage_ft')} AS footage,
+                  avg({fin('drilling_hours')}) AS mean_hours, {sum0('drilling_hours')} AS h, {sum0('npt_hours')} AS n
+           FROM drilling_runs GROUP BY hole_section, rig_name)
+SELECT hole_section, rig_name, runs, footage, mean_hours, CASE WHEN h <> 0 THEN footage / h END AS rop,
+       CASE WHEN h + n <> 0 THEN n / (h + n) END AS npt_share
+FROM t
+"""

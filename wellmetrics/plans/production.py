@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellmetrics.functions import month_label
-from wellmetrics.operators import current, kpis, profiling, stats
+from wellmetrics.operators import current, kpis, profiling, stats, trends
 from wellmetrics.operators.common import clean_value
 from wellmetrics.plans.sqltext import fin
 from wellmetrics.plans.tables import readings
@@ -93,3 +93,15 @@ def approx_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column profile of the readings with approximate distinct counts."""
     return profiling.approx_profile_columns(readings(spark, data_dir), 0.015)
+
+
+def production_decline_by_well(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which wells are declining: per well, the least-squares trend of monthly mean oil over its
+    current readings (months in order, gaps collapsed), with direction and significance."""
+    cur = current_readings(readings(spark, data_dir))
+    buckets = trends.monthly_buckets(cur, "reading_date", ["oil_bbl"], ["well_id"])
+    fit = trends.fit_buckets(buckets, ["well_id", "column_name"])
+    return fit.select(
+        "well_id", "buckets", F.col("slope").alias("monthly_change"), "intercept", "r2", "direction",
+        "p_value", "significant",
+    )
