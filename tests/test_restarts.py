@@ -87,3 +87,18 @@ def test_uploads_applied_again_change_nothing(spark):
     assert once == again == {1: 6.0, 2: 1.0}
     assert len(os.listdir(root)) == versions
     assert apply_uploads(spark, rows, files, root).where(F.col("job_id") == 2).count() == 1
+
+
+def test_monthly_rebuilds_after_stop_between_its_two_writes(spark):
+    first, second = _arrivals()
+    base = tempfile.mkdtemp(prefix="monthly-test-")
+    readings_root, monthly_root = os.path.join(base, "current"), os.path.join(base, "monthly")
+    update = stream_jobs.maintain_monthly(readings_root, monthly_root)
+    update(spark.createDataFrame(first, SCHEMA), 0)
+    # Batch 1 merged its readings, then the job stopped before the monthly table was written.
+    stream_jobs.merge_batch_into(readings_root)(spark.createDataFrame(second, SCHEMA), 1)
+    update(spark.createDataFrame(second, SCHEMA), 1)
+    update(spark.createDataFrame(second, SCHEMA), 1)
+    got = {(r["field"], r["month"]): (r["readings"], r["oil_count"], r["oil_sum"])
+           for r in stream_jobs.current_table(spark, monthly_root).collect()}
+    assert got == _expected_monthly(spark, first + second)
