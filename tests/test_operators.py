@@ -279,3 +279,19 @@ def test_per_well_decline_matches_numpy(spark):
         slope, intercept = np.polyfit(np.arange(4), means, 1)
         assert fits[well]["slope"] == pytest.approx(slope) and fits[well]["intercept"] == pytest.approx(intercept)
     assert fits[1]["direction"] == "down" and fits[2]["direction"] == "up"
+
+
+def test_monthly_counts_fall_back_to_text_dates(spark):
+    df = spark.createDataFrame(
+        [("2020-01-05", "x"), ("05/01/2020", "y"), ("2020.02.01", None), (None, "z")], "fecha string, nota string"
+    )
+    got = {(r["column_name"], r["month"]): r["count"] for r in trends.monthly_counts(df).collect()}
+    assert got == {("fecha", "2020-01"): 2, ("fecha", "2020-02"): 1}
+
+
+def test_grouped_trend_line(spark):
+    rows = [("A", dt.datetime(2020, m, 1), float(m)) for m in (1, 2, 3)] + [("B", dt.datetime(2020, 1, 1), 5.0)]
+    df = spark.createDataFrame(rows, "g string, d timestamp_ntz, y double")
+    got = {(r["g"], r["month"]): (r["x"], r["fitted"], r["label"]) for r in trends.trend_line(df, "d", "y", ["g"]).collect()}
+    assert got[("A", "2020-03")][0] == 2 and got[("A", "2020-03")][1] == pytest.approx(3.0)
+    assert got[("A", "2020-01")][2] == "strong" and got[("B", "2020-01")][1:] == (None, None)

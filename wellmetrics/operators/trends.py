@@ -11,15 +11,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wellmetrics.functions import (
     col,
     month_label,
+    parse_date_text,
     period_end,
     student_t_p_value,
     whole_days_between,
 )
 from wellmetrics.functions.expressions import grain_for_span
+from wellmetrics.operators.cleaning import detect_date_columns
 from wellmetrics.operators.common import (
     COLUMN,
     VALUE,
@@ -52,11 +55,20 @@ def monthly_stats(df: DataFrame, date: str, cols: Sequence[str]) -> DataFrame:
 
 
 def monthly_counts(df: DataFrame, date_cols: Sequence[str] | None = None) -> DataFrame:
-    """Rows per month for every date column; null dates skipped, empty months absent."""
-    date_cols = list(date_cols) if date_cols is not None else timestamp_columns(df)
+    """Rows per month for every date column; null dates skipped, empty months absent. Without
+    typed date columns, text columns whose every value parses as a date are used (decided by one
+    aggregate; the result has one row per column)."""
+    if date_cols is None:
+        date_cols = timestamp_columns(df)
+        if not date_cols:
+            found = detect_date_columns(df).where(F.col("is_date")).select("column_name").collect()
+            date_cols = [r[0] for r in found]
+    date_cols = list(date_cols)
     if not date_cols:
         raise ValueError("no date columns")
-    wide = df.select(*[month_label(col(c)).alias(c) for c in date_cols])
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    dates = {c: parse_date_text(col(c)) if isinstance(kinds[c], T.StringType) else col(c) for c in date_cols}
+    wide = df.select(*[month_label(dates[c]).alias(c) for c in date_cols])
     long = wide.unpivot([], date_cols, COLUMN, "month").where(F.col("month").isNotNull())
     return long.groupBy(COLUMN, "month").agg(F.count(F.lit(1)).alias("count"))
 
@@ -168,15 +180,18 @@ def grouped_trend(df: DataFrame, date: str, column: str, by: Sequence[str]) -> D
     )
 
 
-def trend_line(df: DataFrame, date: str, column: str) -> DataFrame:
-    """Monthly means of ``column`` with the fitted value at each position and a strength label
-    from ``abs(r)``: strong above 0.7, moderate above 0.3, else weak."""
-    buckets = monthly_buckets(df, date, [column])
-    fit = fit_buckets(buckets, [COLUMN])
-    w = Window.partitionBy(COLUMN).orderBy("bucket")
+def trend_line(df: DataFrame, date: str, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Monthly means of ``column`` (per group) with the fitted value at each position and a
+    strength label from ``abs(r)``: strong above 0.7, moderate above 0.3, else weak."""
+    by = list(by)
+    keys = [*by, COLUMN]
+    buckets = monthly_buckets(df, date, [column], by)
+    fit = fit_buckets(buckets, keys)
+    w = Window.partitionBy(*keys).orderBy("bucket")
     pts = buckets.withColumn("x", (F.row_number().over(w) - 1).cast("int"))
     label = F.when(F.col("strength") > 0.7, "strong").when(F.col("strength") > 0.3, "moderate").otherwise("weak")
-    return pts.join(fit, COLUMN).select(
+    return pts.join(fit, keys).select(
+        *by,
         F.col("bucket").alias("month"),
         "x",
         "mean",
