@@ -295,3 +295,18 @@ def test_grouped_trend_line(spark):
     got = {(r["g"], r["month"]): (r["x"], r["fitted"], r["label"]) for r in trends.trend_line(df, "d", "y", ["g"]).collect()}
     assert got[("A", "2020-03")][0] == 2 and got[("A", "2020-03")][1] == pytest.approx(3.0)
     assert got[("A", "2020-01")][2] == "strong" and got[("B", "2020-01")][1:] == (None, None)
+
+
+def test_approximate_profile_within_five_percent(spark):
+    from wellmetrics.operators import profiling
+
+    rng = np.random.default_rng(2)
+    rows = [(int(i), float(rng.integers(0, 5000)) if i % 7 else float("nan"), f"w{rng.integers(0, 300)}",
+             dt.datetime(2020, 1, 1) + dt.timedelta(minutes=int(rng.integers(0, 20000))), None)
+            for i in range(30000)]
+    df = spark.createDataFrame(rows, "id long, v double, s string, t timestamp_ntz, empty double")
+    exact = {r["column_name"]: r["distinct_count"] for r in profiling.profile_columns(df).collect()}
+    approx = {r["column_name"]: r for r in profiling.approx_profile_columns(df).collect()}
+    for name, n in exact.items():
+        assert abs(approx[name]["distinct_approx"] - n) <= 0.05 * n
+    assert approx["empty"]["distinct_approx"] == 0 and approx["v"]["nulls"] == len([r for r in rows if r[0] % 7 == 0])

@@ -106,12 +106,23 @@ def profile_columns(df: DataFrame, dictionary: Mapping[str, str] | None = None)
     return _assemble(df, _null_counts(df), distinct, dictionary, "distinct_count")
 
 
-def approx_profile_columns(df: DataFrame, relative_sd: float = 0.015) -> DataFrame:
-    """Like ``profile_columns`` with HyperLogLog++ distinct estimates: constant memory per
-    column, merged across partitions, for tables too large for exact distinct counts."""
+def _sketch_input(c: Column, data_type: T.DataType) -> Column:
+    """The value in a form the HLL sketch accepts: integers and text as they are, anything else
+    as its unique text (NaN missing, -0.0 as 0.0)."""
+    if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.StringType, T.BinaryType)):
+        return c
+    return _present_text(c, data_type)
+
+
+def approx_profile_columns(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Like ``profile_columns`` with HyperLogLog sketch estimates of the distinct counts: each
+    column's sketch has ``2 ** lg_config_k`` buckets (relative error about
+    ``1.04 / sqrt(2 ** lg_config_k)``, 0.8% by default), is built per partition and merged,
+    so memory stays constant however large the table."""
     fields = df.schema.fields
     sketches = df.agg(*[
-        F.approx_count_distinct(_present(col(f.name), f.dataType), relative_sd).alias(f"_a{i}") for i, f in enumerate(fields)
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(col(f.name), f.dataType), lg_config_k)).alias(f"_a{i}")
+        for i, f in enumerate(fields)
     ])
     distinct = sketches.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("_i"), F.col(f"_a{i}").alias("_d")) for i in range(len(fields))

@@ -92,7 +92,7 @@ def approx_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column profile of the readings with approximate distinct counts."""
-    return profiling.approx_profile_columns(readings(spark, data_dir), 0.015)
+    return profiling.approx_profile_columns(readings(spark, data_dir), 14)
 
 
 def production_decline_by_well(spark: SparkSession, data_dir: str) -> DataFrame:
