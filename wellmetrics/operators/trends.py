@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,7 +86,7 @@ def resample(df: DataFrame, date: str, cols: Sequence[str], by: Sequence[str] =
     ``(*by, column_name, grain, bucket, mean, count)`` for non-empty buckets."""
     by = list(by)
     long = _dated_long(df, date, cols, by)
-    grains = _span_grain(df.where(F.lit(True)), date, by)
+    grains = _span_grain(df, date, by)
     for b in by:
         grains = grains.where(F.col(b).isNotNull())
     if by:

@@ -16,7 +16,6 @@ from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
