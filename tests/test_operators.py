@@ -310,3 +310,12 @@ def test_approximate_profile_within_five_percent(spark):
     for name, n in exact.items():
         assert abs(approx[name]["distinct_approx"] - n) <= 0.05 * n
     assert approx["empty"]["distinct_approx"] == 0 and approx["v"]["nulls"] == len([r for r in rows if r[0] % 7 == 0])
+
+
+def test_deep_pages_use_row_positions(spark, monkeypatch):
+    monkeypatch.setattr(paging, "MAX_TOP_K_DEPTH", 10)
+    df = spark.createDataFrame([(i % 97, i) for i in range(400)], "k long, id long").repartition(3)
+    page = paging.paginate(df, ["k"], 200, 50).collect()
+    want = sorted([(i % 97, i) for i in range(400)])[200:250]
+    assert {r["row_number"]: (r["k"], r["id"]) for r in page} == {201 + i: row for i, row in enumerate(want)}
+    assert {r["total_pages"] for r in page} == {8}
