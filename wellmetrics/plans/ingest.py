@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellmetrics.operators import current, kpis
-from wellmetrics.plans.tables import CANONICAL_TO_JOB_COLUMN, jobs, table
+from wellmetrics.plans.sqltext import latest_first
+from wellmetrics.plans.tables import CANONICAL_TO_JOB_COLUMN, JOB_COLUMNS, jobs, table
 from wellmetrics.sources import loader, sink
 from wellmetrics.sources.storage import new_folder
 
@@ -131,9 +132,11 @@ def upsert_job_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_uploads(spark, jobs(spark, data_dir), table(spark, data_dir, "source_files"), root)
 
 
-UPSERT_JOB_TABLE_SQL = """
+_JOB_LATEST_FIRST = latest_first(JOB_ORDER, JOB_COLUMNS, ("job_id",))
+
+UPSERT_JOB_TABLE_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY loaded_at DESC, file_id DESC, source_row DESC, region DESC NULLS LAST, lease DESC NULLS LAST, field DESC NULLS LAST, well_name DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST, permit DESC NULLS LAST, well_category DESC NULLS LAST, intervention_type DESC NULLS LAST, company DESC NULLS LAST, contract DESC NULLS LAST, sensor_nodal DESC NULLS LAST, job_date DESC NULLS LAST, report_date DESC NULLS LAST, cost_usd DESC NULLS LAST, solvent_m3 DESC NULLS LAST, acid_m3 DESC NULLS LAST, divergent_m3 DESC NULLS LAST, inhibitor_m3 DESC NULLS LAST, neutralizer_m3 DESC NULLS LAST, linear_gel_m3 DESC NULLS LAST, treated_water_m3 DESC NULLS LAST, brine_m3 DESC NULLS LAST, water_m3 DESC NULLS LAST, liquid_displacement_m3 DESC NULLS LAST, nitrogen_displacement_m3 DESC NULLS LAST, total_fluid_m3 DESC NULLS LAST, top_depth DESC NULLS LAST, base_depth DESC NULLS LAST, qo_before DESC NULLS LAST, qo_after DESC NULLS LAST, qo_diff DESC NULLS LAST, ptp_before DESC NULLS LAST, ptp_after DESC NULLS LAST, ptp_diff DESC NULLS LAST, pwf_before DESC NULLS LAST, pwf_after DESC NULLS LAST, pwf_diff DESC NULLS LAST, revenue_usd DESC NULLS LAST, formation DESC NULLS LAST, reaction_hours DESC NULLS LAST, remarks DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY {_JOB_LATEST_FIRST}) AS rn
   FROM stimulation_jobs) WHERE rn = 1
 """
 

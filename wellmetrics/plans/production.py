@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wellmetrics.functions import month_label
 from wellmetrics.operators import current, kpis, profiling, stats, trends
 from wellmetrics.operators.common import clean_value
-from wellmetrics.plans.sqltext import fin
-from wellmetrics.plans.tables import readings
+from wellmetrics.plans.sqltext import fin, latest_first
+from wellmetrics.plans.tables import READING_COLUMNS, readings
 from wellmetrics.sources.storage import new_folder
 
 # A reading's version order: latest arrival first, then the larger oil volume (NaN above
@@ -30,9 +30,9 @@ def dedupe_well_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-_CURRENT_READINGS_SQL = """
+_CURRENT_READINGS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY recorded_at DESC, oil_bbl DESC NULLS LAST, well_id DESC NULLS LAST, reading_date DESC NULLS LAST, field DESC NULLS LAST, operator DESC NULLS LAST, water_cut_pct DESC NULLS LAST, gas_oil_ratio DESC NULLS LAST, pressure_psi DESC NULLS LAST, temperature_f DESC NULLS LAST, api_gravity DESC NULLS LAST, source DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY {latest_first(READING_ORDER, READING_COLUMNS, ("reading_id",))}) AS rn
   FROM well_readings) WHERE rn = 1
 """
 

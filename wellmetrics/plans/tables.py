@@ -93,3 +93,16 @@ JOB_MEASURES = (
     "qo_after", "qo_diff", "ptp_before", "ptp_after", "ptp_diff", "pwf_before", "pwf_after",
     "pwf_diff", "revenue_usd", "reaction_hours",
 )
+
+# All job-table columns in table order.
+JOB_COLUMNS = (
+    "job_id", "file_id", "source_row", "region", "lease", "field", "well_name", "latitude", "longitude",
+    "permit", "well_category", "intervention_type", "company", "contract", "sensor_nodal", "job_date",
+    "report_date", *JOB_MEASURES[:25], "formation", "reaction_hours", "remarks", "loaded_at",
+)
+
+# All well-reading columns in table order.
+READING_COLUMNS = (
+    "reading_id", "well_id", "reading_date", "field", "operator", "oil_bbl", "water_cut_pct",
+    "gas_oil_ratio", "pressure_psi", "temperature_f", "api_gravity", "source", "recorded_at",
+)
