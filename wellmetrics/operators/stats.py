@@ -209,3 +209,24 @@ def approx_summary(
             F.col("_q")[2].alias("q3"),
         )
     )
+
+
+def outlier_rows(df: DataFrame, column: str, by: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Rows whose value lies strictly outside their group's 1.5-IQR fences, with the fences.
+
+    The fences come from ``grouped_summary``-style quartiles per group (one small row per group);
+    each row is then compared with its group's fences through an equi-join on the group key.
+    """
+    by = list(by)
+    src = _drop_null_keys(df, by)
+    long = long_form(src, [column], by)
+    small = fits_in_one_task(df)
+    fences = grouped_stats(long, [*by, COLUMN], [F.count(_v()).alias("_n")], VALUE, (0.25, 0.75), ("q1", "q3"), small)
+    fences = fences.select(
+        *by,
+        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("low_fence"),
+        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("high_fence"),
+    )
+    rows = src.select(*[col(k).alias(k) for k in [*by, *keep]], clean_value(df, column).alias(column))
+    joined = rows.join(fences, by)
+    return joined.where((F.col(column) < F.col("low_fence")) | (F.col(column) > F.col("high_fence")))

@@ -353,3 +353,21 @@ r AS (SELECT *, row_number() OVER (PARTITION BY region, column_name ORDER BY cou
 SELECT region, column_name, CAST(rank AS INTEGER) AS rank, value, count, 100.0 * count / g.rows AS pct, distinct_count
 FROM r JOIN g USING (region) WHERE rank <= 20
 """
+
+
+def job_cost_outliers_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job rows whose cost lies outside their service company's 1.5-IQR fences, for contract
+    review."""
+    out = stats.outlier_rows(jobs(spark, data_dir), "cost_usd", ["company"], ["job_id", "file_id", "source_row"])
+    return out.select("company", "job_id", "file_id", "source_row", "cost_usd", "low_fence", "high_fence")
+
+
+JOB_COST_OUTLIERS_BY_COMPANY_SQL = f"""
+WITH v AS (SELECT company, job_id, file_id, source_row, {fin('cost_usd')} AS cost_usd
+           FROM stimulation_jobs WHERE company IS NOT NULL),
+f AS (SELECT company, quantile_cont(cost_usd, 0.25) - 1.5 * (quantile_cont(cost_usd, 0.75) - quantile_cont(cost_usd, 0.25)) AS low_fence,
+             quantile_cont(cost_usd, 0.75) + 1.5 * (quantile_cont(cost_usd, 0.75) - quantile_cont(cost_usd, 0.25)) AS high_fence
+      FROM v GROUP BY company)
+SELECT v.company, job_id, file_id, source_row, cost_usd, low_fence, high_fence
+FROM v JOIN f USING (company) WHERE cost_usd < low_fence OR cost_usd > high_fence
+"""
