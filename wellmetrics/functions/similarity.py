@@ -10,9 +10,16 @@ name against every candidate costs a few integer operations per character.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
+
+# Code of this module runs inside Python workers; ship it with each task by value so the
+# workers need not have the package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class Candidate:

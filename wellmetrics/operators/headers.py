@@ -7,15 +7,22 @@ an Arrow-batched pandas UDF, one distinct name per row, so no pair table is ever
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellmetrics.functions.similarity import Candidate, best_match
 
+# Code of this module runs inside Python workers; ship it with each task by value so the
+# workers need not have the package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 MATCH_TYPE = T.StructType(
     [
         T.StructField("canonical_name", T.StringType()),
