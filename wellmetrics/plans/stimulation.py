@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellmetrics.functions import finite
-from wellmetrics.operators import filters, kpis
+from wellmetrics.functions import finite, month_label
+from wellmetrics.operators import filters, kpis, trends
 from wellmetrics.plans.sqltext import csv, fin, sum0
 from wellmetrics.plans.tables import jobs
 
@@ -257,3 +257,17 @@ t AS (
   FROM c GROUP BY well_name)
 SELECT *, CASE WHEN jobs > 0 AND cost_sum <> 0 THEN 1000 * uplift_sum / cost_sum END AS per_kusd FROM t
 """
+
+
+def lease_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each lease's spending moves: the least-squares trend of its monthly job cost (months
+    with dated jobs, in order, gaps collapsed), with direction and significance."""
+    df = jobs(spark, data_dir).where(F.col("lease").isNotNull() & F.col("job_date").isNotNull())
+    monthly = df.groupBy("lease", month_label(F.col("job_date")).alias("bucket")).agg(
+        F.coalesce(F.sum(finite(F.col("cost_usd"))), F.lit(0.0)).alias("mean")
+    )
+    fit = trends.fit_buckets(monthly, ["lease"])
+    return fit.select(
+        "lease", "buckets", F.col("slope").alias("monthly_change"), "intercept", "r2", "direction", "p_value",
+        "significant",
+    )
