@@ -60,3 +60,18 @@ def test_standardize_columns_raises_on_collision(spark):
     df = spark.createDataFrame([(1, 2)], "`Pozo` int, `Pozos` int")
     with pytest.raises(ValueError):
         headers.standardize_columns(df, headers.dictionary_candidates([("Well ID", ["Pozo"])]))
+
+
+def test_sample_kpi_runs_on_the_first_rows_only(spark):
+    df = spark.createDataFrame([(i, float(i)) for i in range(10)], "id long, cost_usd double")
+    ok = formulas.sample_kpi(df, formulas.KpiDefinition(1, "total", "sum(cost_usd)"), ["id"], rows=4).first()
+    assert (ok["failed"], ok["value"], ok["error"]) == (False, 6.0, None)
+    bad = formulas.sample_kpi(df, formulas.KpiDefinition(2, "bad", "sum(missing)"), ["id"], rows=4).first()
+    assert bad["failed"] and bad["value"] is None and bad["error"]
+
+
+def test_standardize_columns_renames_matched_headers(spark):
+    df = spark.createDataFrame([(1, 2.0, "x")], "`Pozo` int, `Costo USD` double, `Notas` string")
+    candidates = headers.dictionary_candidates([("Well ID", ["Pozo"]), ("Cost (USD)", ["Costo USD"])])
+    out = headers.standardize_columns(df, candidates, overrides={"Notas": "Remarks"})
+    assert out.columns == ["Well ID", "Cost (USD)", "Remarks"]
