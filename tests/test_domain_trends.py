@@ -36,3 +36,17 @@ def test_production_decline_counts_months(spark, sf0001):
     rows = production.production_decline_by_well(spark, sf0001).collect()
     assert rows and all(r["buckets"] >= 1 for r in rows)
     assert all((r["direction"] is None) == (r["buckets"] < 2) for r in rows)
+
+
+def test_well_history_numbers_jobs_in_date_order(spark, sf001):
+    from wellmetrics.plans import wells
+
+    hist = wells.well_intervention_history(spark, sf001).toPandas()
+    around = wells.job_production_before_after(spark, sf001).toPandas()
+    assert sorted(hist["job_id"]) == sorted(around["job_id"])
+    for _, part in hist.groupby("well_id"):
+        ordered = part.sort_values(["job_day", "job_id"])
+        assert list(ordered["job_number"]) == list(range(1, len(part) + 1))
+        days = [None] + [(b - a).days for a, b in zip(ordered["job_day"][:-1], ordered["job_day"][1:])]
+        got = [None if v != v else int(v) for v in ordered["days_since_previous"]]
+        assert got == days

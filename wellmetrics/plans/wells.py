@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellmetrics.operators import current, wells
+from wellmetrics.operators.common import ranked_within
 from wellmetrics.plans.production import READING_ORDER, _CURRENT_READINGS_SQL
 from wellmetrics.plans.sqltext import fin, latest_first
 from wellmetrics.plans.tables import JOB_COLUMNS, jobs, readings, table
@@ -60,3 +61,21 @@ SELECT j.job_id, j.well_id, j.job_day, a.n_before, a.mean_before, a.n_after, a.m
        a.mean_after - a.mean_before AS change
 FROM j JOIN a USING (job_id)
 """
+
+
+def well_intervention_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well's jobs in date order with the days since its previous job and the production
+    change around each job, to judge repeat treatments.
+
+    Job numbers come from a distributed rank per well, and the previous job is found by an
+    equi-join on ``(well, job number - 1)``, so a well with many jobs never sits in one task.
+    """
+    around = job_production_before_after(spark, data_dir)
+    numbered = ranked_within(around, ["well_id"], [F.col("job_day"), F.col("job_id")], "job_number")
+    previous = numbered.select("well_id", (F.col("job_number") + 1).alias("job_number"), F.col("job_day").alias("_prev"))
+    out = numbered.join(previous, ["well_id", "job_number"], "left")
+    return out.select(
+        "well_id", "job_number", "job_id", "job_day",
+        F.datediff(F.col("job_day"), F.col("_prev")).alias("days_since_previous"),
+        "n_before", "mean_before", "n_after", "mean_after", "change",
+    )
