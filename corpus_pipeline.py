@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellmetrics.llm.components import saved, sized_for_join
+from wellmetrics.llm.components import sized_for_join
 from wellmetrics.llm.contamination import find_contamination
 from wellmetrics.llm.jobs import is_contaminated, with_packing_columns
 from wellmetrics.llm.languages import UNKNOWN, fit_languages, identify_languages
@@ -17,7 +17,7 @@ from wellmetrics.llm.packing import pack_documents
 from wellmetrics.llm.repeats import remove_repeats
 from wellmetrics.llm.similar_sets import similar_groups
 from wellmetrics.plans.tables import table
-from wellmetrics.sources.storage import new_folder
+from wellmetrics.sources.storage import new_folder, saved
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellmetrics.llm.components import saved, sized_for_join
+from wellmetrics.llm.components import sized_for_join
+from wellmetrics.sources.storage import saved
 
 END = "\r\n\r\n"
 #: Payloads of at least this many bytes are stored once; later copies refer to the first.

@@ -1,22 +1,12 @@
-"""Shared steps for grouping operators: durable intermediate tables, connected components, and
-splitting large groups into bounded cells for pairwise comparison."""
+"""Shared steps for grouping operators: joins by size, connected components, and splitting large groups into
+bounded cells for pairwise comparison."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellmetrics.sources.storage import shared_root
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """The same rows, computed now and kept in the shared checkpoint folder, so that later steps neither
-    recompute them nor depend on the executors that made them."""
-    context = df.sparkSession.sparkContext
-    root = shared_root(df.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return df.checkpoint()
+from wellmetrics.sources.storage import saved
 
 
 def sized_for_join(df: DataFrame, most_rows: int = 200_000) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from wellmetrics.sources.storage import saved
 
-from wellmetrics.llm.components import saved
 
 WINDOW = 13
 #: Seed words up to this number are tested as a set inside the scan; with more, each word is looked up by a join.

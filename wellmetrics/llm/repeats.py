@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellmetrics.llm.components import comparison_cells, saved, sized_for_join
+from wellmetrics.llm.components import comparison_cells, sized_for_join
 from wellmetrics.llm.hashing import LONGEST, RangeHash
+from wellmetrics.sources.storage import saved
 
 #: Bytes that must occur again for a passage to count as repeated.
 LENGTH = 200
@@ -210,9 +211,9 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LEN
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     spans = saved(repeated_passages(docs, text_column, length))
     few = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
-    joined = docs.withColumn("text_key", F.xxhash64(text_column))
-    joined = joined.join(F.broadcast(spans) if few <= RANGES_TO_SEND else spans, "text_key", "left").drop("text_key")
-    text = F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-8")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(text_column).alias("text_key"))
+    joined = rows.join(F.broadcast(spans) if few <= RANGES_TO_SEND else spans, "text_key", "left")
+    text = F.encode(F.coalesce(F.col("row")[text_column], F.lit("")), "UTF-8")
     size = F.octet_length(text).cast("long")
     spans = F.coalesce("spans", F.array().cast("array<struct<first: long, after: long>>"))
     # What stands before each span and after the last.
@@ -221,6 +222,10 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LEN
     gaps = F.zip_with(begins, ends, lambda b, e: F.substring(text, (b + 1).cast("int"), (e - b).cast("int")))
     removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s.after - s["first"])
     kept = F.aggregate(gaps, F.lit(b""), lambda all_kept, gap: F.concat(all_kept, gap))
-    return joined.withColumns(
-        {"n_bytes": size, "n_removed": removed, "n_spans": F.size(spans).cast("long"), "kept": kept}
-    ).drop("spans")
+    return joined.select(
+        "row.*",
+        size.alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        kept.alias("kept"),
+    )

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellmetrics.llm.components import comparison_cells, component_labels, saved, sized_for_join
+from wellmetrics.llm.components import comparison_cells, component_labels, sized_for_join
 from wellmetrics.llm.hashing import LONGEST, RangeHash, mixed
+from wellmetrics.sources.storage import saved
 
 #: Orders that a filter intersects, and the chance that a pair just at the threshold passes no filter.
 ORDERS = 7
@@ -36,7 +37,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     parts = []
     while text:
         cut = min(len(text), LONGEST)
-        if cut < len(text) and not text[cut - 1 : cut + 1].isspace():
+        if cut < len(text) and not (text[cut - 1 : cut].isspace() or text[cut : cut + 1].isspace()):
             # Cut before the last word begun. A word longer than this is cut at the same places wherever it stands.
             cut = cut - len(text[:cut].rsplit(None, 1)[-1]) or cut
         data = np.frombuffer(text[:cut], np.uint8)

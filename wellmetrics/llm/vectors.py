@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellmetrics.llm.components import comparison_cells, component_labels, saved
+from wellmetrics.llm.components import comparison_cells, component_labels
 from wellmetrics.llm.similar_sets import linked_roots
+from wellmetrics.sources.storage import saved
 
 #: Vectors that the rotations are learned on, and rounds of learning.
 SAMPLE = 10_000
