@@ -312,8 +312,7 @@ def test_approximate_profile_within_five_percent(spark):
     assert approx["empty"]["distinct_approx"] == 0 and approx["v"]["nulls"] == len([r for r in rows if r[0] % 7 == 0])
 
 
-def test_deep_pages_use_row_positions(spark, monkeypatch):
-    monkeypatch.setattr(paging, "MAX_TOP_K_DEPTH", 10)
+def test_deep_pages(spark):
     df = spark.createDataFrame([(i % 97, i) for i in range(400)], "k long, id long").repartition(3)
     page = paging.paginate(df, ["k"], 200, 50).collect()
     want = sorted([(i % 97, i) for i in range(400)])[200:250]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellmetrics.functions import col, finite_or_null, is_numeric
+from wellmetrics.sources.storage import saved
 
 COLUMN = "column_name"
 VALUE = "value"
@@ -80,10 +81,13 @@ def text_long_form(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -
 def positions(df: DataFrame, order_by: Sequence[Column], name: str = "position") -> DataFrame:
     """Add the 0-based position of every row in ``order_by`` order without a single-partition
     window: rows are range-partitioned and sorted, each partition numbers its rows, and a small
-    table of per-partition counts supplies the offsets."""
+    table of per-partition counts supplies the offsets.
+
+    The numbered rows are saved before they are counted: read twice from a shuffle, the same partition
+    number could stand for different rows."""
     ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     tagged = ordered.withColumn("_row_tag", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright(F.col("_row_tag"), _INDEX_BITS))
+    tagged = saved(tagged.withColumn("_part", F.shiftright(F.col("_row_tag"), _INDEX_BITS)))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
@@ -119,11 +123,12 @@ def ranked_within(
 ) -> DataFrame:
     """1-based rank within each group for groups of any size: rows are range-partitioned by
     ``(*partition_by, *order_by)``, so a large group spreads over many tasks; each task numbers
-    its slice of a group, and the sizes of the group's earlier slices give the offset."""
+    its slice of a group, and the sizes of the group's earlier slices give the offset. The slices
+    are saved first, as in ``positions``."""
     keys = [col(p) for p in partition_by]
     ranged = df.repartitionByRange(*keys, *order_by).withColumn("_part", F.spark_partition_id())
     local = Window.partitionBy("_part", *keys).orderBy(*order_by)
-    ranged = ranged.withColumn("_local", F.row_number().over(local))
+    ranged = saved(ranged.withColumn("_local", F.row_number().over(local)))
     sizes = ranged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition and group: bounded by partitions x groups, not by rows.
@@ -132,55 +137,15 @@ def ranked_within(
     return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("int")).drop("_part", "_local", "_off")
 
 
-# Largest group whose values one task may hold for an exact percentile (about 100 MB).
-MAX_VALUES_IN_ONE_TASK = 2_000_000
-
-
-def fits_in_one_task(df: DataFrame, max_values: int = MAX_VALUES_IN_ONE_TASK) -> bool:
-    """True when the table has at most ``max_values`` rows, so no group of one column's values
-    can exceed that bound. Counting rows reads only Parquet metadata and row counts."""
-    return df.count() <= max_values
-
-
-def percentile_columns(value: str, probs: Sequence[float], names: Sequence[str]) -> list[Column]:
-    """One-pass exact quantile aggregates; use only where ``fits_in_one_task`` holds."""
-    q = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]))
-    return [q[i].alias(n) for i, n in enumerate(names)]
-
-
 def grouped_stats(
-    values: DataFrame,
-    keys: Sequence[str],
-    aggs: Sequence[Column],
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    small: bool,
+    values: DataFrame, keys: Sequence[str], aggs: Sequence[Column], value: str, probs: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
-    """Per-group aggregates plus exact quantiles of ``value``: in the same pass when the source
-    is ``small``, else joined from ``distributed_quantiles``."""
+    """Per-group aggregates plus the exact quantiles of ``value`` from ``distributed_quantiles``."""
     keys = list(keys)
-    if small:
-        return values.groupBy(*keys).agg(*aggs, *percentile_columns(value, probs, names))
     stats = values.groupBy(*keys).agg(*aggs)
     return stats.join(distributed_quantiles(values, keys, value, probs, names), keys, "left")
 
 
-def exact_quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    small: bool = False,
-) -> DataFrame:
-    """Exact quantiles per group, one-pass when ``small`` else distributed."""
-    if small:
-        out = values.where(F.col(value).isNotNull()).groupBy(*keys).agg(*percentile_columns(value, probs, names))
-        return out.select(*keys, *names)
-    return distributed_quantiles(values, keys, value, probs, names)
-
-
 def distributed_quantiles(
     values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
@@ -198,7 +163,7 @@ def distributed_quantiles(
     weights = values.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
     ranged = weights.repartitionByRange(*[F.col(k) for k in keys], v).withColumn("_part", F.spark_partition_id())
     inner = Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = ranged.withColumn("_run", F.sum("_w").over(inner))
+    ranged = saved(ranged.withColumn("_run", F.sum("_w").over(inner)))
     parts = ranged.groupBy("_part", *keys).agg(F.sum("_w").alias("_pw"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)

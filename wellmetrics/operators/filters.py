@@ -8,6 +8,7 @@ predicates reach the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -54,11 +55,16 @@ def equals_condition(df: DataFrame, name: str, value) -> Column:
 
 
 def range_condition(df: DataFrame, name: str, low: float, high: float) -> Column:
-    """``low <= value <= high``; null, NaN and infinities never match."""
+    """``low <= value <= high``; null, NaN and infinities never match.
+
+    The column is compared as it is, so the bounds reach the Parquet scan. Spark orders NaN above every
+    number, which a finite upper bound excludes like the infinities.
+    """
     c = col(name)
-    if is_floating(df.schema[name].dataType):
-        c = finite(c)
-    return c.between(F.lit(low), F.lit(high)) & c.isNotNull()
+    inside = c.between(F.lit(low), F.lit(high)) & c.isNotNull()
+    if is_floating(df.schema[name].dataType) and not all(math.isfinite(end) for end in (low, high)):
+        inside = inside & finite(c).isNotNull()
+    return inside
 
 
 def date_condition(df: DataFrame, name: str, start, end) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellmetrics.operators.common import COLUMN, VALUE, fits_in_one_task, grouped_stats, long_form, numeric_columns
+from wellmetrics.operators.common import COLUMN, VALUE, grouped_stats, long_form, numeric_columns
 from wellmetrics.operators.stats import shape_moments
 
 def _v():
@@ -85,7 +85,7 @@ def histogram(df: DataFrame, cols: Sequence[str] | None = None, bins: int = 10)
     cols = list(cols) if cols is not None else numeric_columns(df)
     values = long_form(df, cols).where(_v().isNotNull())
     aggs = [F.min(_v()).alias("_min"), F.max(_v()).alias("_max"), F.avg(_v()).alias("col_mean")]
-    stats = grouped_stats(values, [COLUMN], aggs, VALUE, (0.5,), ("col_median",), fits_in_one_task(df))
+    stats = grouped_stats(values, [COLUMN], aggs, VALUE, (0.5,), ("col_median",))
     bounds = _bounds(stats).withColumn("_k", F.lit(bins))
     hist = _binned_counts(values, bounds, [COLUMN], small=True)
     return hist.join(F.broadcast(stats), COLUMN).select(
@@ -114,7 +114,7 @@ def auto_histogram(
     values = long_form(src, cols, by).where(_v().isNotNull())
     keys = [*by, COLUMN]
     aggs = [F.count(_v()).alias("_n"), F.min(_v()).alias("_min"), F.max(_v()).alias("_max")]
-    stats = grouped_stats(values, keys, aggs, VALUE, (0.25, 0.75), ("_q1", "_q3"), fits_in_one_task(df))
+    stats = grouped_stats(values, keys, aggs, VALUE, (0.25, 0.75), ("_q1", "_q3"))
     bounds = _bounds(stats)
     bounds = bounds.withColumn(
         "_k", auto_bin_count(F.col("_n"), F.col("_min"), F.col("_max"), F.col("_q1"), F.col("_q3"), max_bins)

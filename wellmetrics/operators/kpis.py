@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from wellmetrics.functions import col, finite, month_label, parse_date_text, rint_round
 from wellmetrics.operators.common import clean_value, ranked, require_columns
-from wellmetrics.operators.roles import resolve_all, resolve_role
+from wellmetrics.operators.roles import resolve_role
 
 # The nine chemical volume columns of the stimulation job sheet, in dictionary order.
 CHEMICALS = (
@@ -55,7 +55,9 @@ def _chemicals(df: DataFrame, chemicals: Sequence[str] | None) -> list[str]:
     if chemicals is not None:
         return require_columns(df, chemicals, "chemical column")
     present = [c for c in CHEMICALS if c in df.columns]
-    return present or resolve_all(df, "chemical")
+    if not present:
+        raise ValueError("no chemical column found; name them explicitly")
+    return present
 
 
 def total_cost(df: DataFrame, cost: str | None = None) -> DataFrame:

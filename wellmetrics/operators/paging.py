@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellmetrics.functions import col, finite
-from wellmetrics.operators.common import positions
 
 
 def iso_text(ts: Column) -> Column:
@@ -42,22 +41,14 @@ def json_safe(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-# Deepest position served by a top-k slice; deeper pages use distributed row positions.
-MAX_TOP_K_DEPTH = 100_000
-
-
 def _ordered_slice(df: DataFrame, order_by: Sequence[str], offset: int, limit: int) -> DataFrame:
     """Rows at positions ``offset + 1 .. offset + limit`` in ``order_by`` order, numbered.
 
-    Columns not named in ``order_by`` break remaining ties, so the slice is deterministic. Early
-    pages are a top-k (each partition keeps ``offset + limit`` rows); deeper pages number every
-    row with a range-partitioned sort and keep the page, so no task holds the rows before it.
+    Columns not named in ``order_by`` break remaining ties, so the slice is deterministic. Spark plans it
+    as a top-k, or as a distributed sort where ``offset + limit`` exceeds
+    ``spark.sql.execution.topKSortFallbackThreshold``.
     """
     keys = [col(o) for o in order_by] + [col(c) for c in df.columns if c not in order_by]
-    if offset + limit > MAX_TOP_K_DEPTH:
-        placed = positions(df, keys, "_pos")
-        page = placed.where((F.col("_pos") >= offset) & (F.col("_pos") < offset + limit))
-        return page.withColumn("row_number", F.col("_pos") + 1).drop("_pos")
     sliced = df.orderBy(*keys).offset(offset).limit(limit) if offset else df.orderBy(*keys).limit(limit)
     # The slice holds at most ``limit`` rows, so numbering it in one partition is bounded.
     w = Window.orderBy(*keys)

@@ -4,6 +4,7 @@ statistics operators into one long table ``(section, column_name, metric, number
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +18,17 @@ from wellmetrics.operators.common import (
     string_columns,
     timestamp_columns,
 )
+from wellmetrics.operators.roles import DictionaryColumn, known_as, plain
 
 REPORT_COLUMNS = ("section", COLUMN, "metric", "number", "text")
 
-# Words that ask for correlations or for grouped figures, English and Spanish.
-CORRELATION_WORDS = ("correlación", "correlacion", "relación", "relacion", "correlation")
-GROUPING_WORDS = ("agrupar", "grupo", "groupby", "group by")
-
-# Five bilingual topics and the header fragments that select their columns.
+# Topics of questions, as categories of the column dictionary.
 TOPICS = {
-    "chemical": ("químic", "chemical", "product", "fluid"),
-    "cost": ("cost", "precio", "price", "valor", "value"),
-    "well": ("pozo", "well", "campo", "field"),
-    "production": ("producción", "production", "volume"),
-    "date": ("fecha", "date", "tiempo", "time", "period"),
+    "chemicals": ("Chemical Volume",),
+    "money": ("Financial",),
+    "wells": ("General", "Well Classification"),
+    "production": ("Well Performance",),
+    "time": ("Time",),
 }
 
 
@@ -171,16 +169,21 @@ def _numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     })
 
 
-def _top_values(df: DataFrame, cols: Sequence[str], k: int, section: str = "top_values") -> DataFrame:
-    top = categories.top_categories(df, cols, k)
-    return _report(section, top, F.col(COLUMN), {"count": F.col("count"), "rank": F.col("rank")},
-                   {"value": F.col("value")})
+def _top_values(top: DataFrame, number: str, section: str = "top_values") -> DataFrame:
+    """One row per value: metric ``top_1`` and on, the value as text and its ``number``."""
+    metric = F.concat(F.lit("top_"), F.col("rank").cast("string"))
+    return top.select(
+        F.lit(section).alias("section"), COLUMN, metric.alias("metric"),
+        F.col(number).cast("double").alias("number"), F.col("value").alias("text"),
+    )
 
 
-def profile_dataset(df: DataFrame, dictionary: Mapping[str, str] | None = None, max_columns: int = 10) -> DataFrame:
+def profile_dataset(
+    df: DataFrame, dictionary: Mapping[str, str] | None = None, ids: Sequence[str] = ()
+) -> DataFrame:
     """One report of the whole table: column profile, date spans, the five strongest
-    correlations, summaries of the first numeric columns and the top five values of the first
-    text columns that have between 1 and 99 distinct values."""
+    correlations, summaries of every numeric column and the top five values of every text column
+    that has between 1 and 99 distinct values. ``ids`` are profiled as columns only."""
     prof = profile_columns(df, dictionary)
     parts = [
         _report("columns", prof, F.col(COLUMN),
@@ -192,18 +195,18 @@ def profile_dataset(df: DataFrame, dictionary: Mapping[str, str] | None = None,
         dates = profile_dates(df)
         parts.append(_report("dates", dates, F.col(COLUMN), {"span_days": F.col("span_days")},
                              {"earliest": F.col("earliest"), "latest": F.col("latest")}))
-    nums = numeric_columns(df)
+    nums = [c for c in numeric_columns(df) if c not in ids]
     if len(nums) >= 2:
         top = correlation.top_correlations(df, nums, 5)
         parts.append(_report("top_correlations", top, F.concat_ws(" ~ ", "column_x", "column_y"),
                              {"r": F.col("r"), "rank": F.col("rank")}))
     if nums:
-        parts.append(_numeric_summary(df, nums[:max_columns]))
-    texts = string_columns(df)[:max_columns]
+        parts.append(_numeric_summary(df, nums))
+    texts = [c for c in string_columns(df) if c not in ids]
     if texts:
         # Keep the text columns with 1-99 distinct values, decided from the profile on executors.
         distinct = prof.select(COLUMN, "distinct_count")
-        tops = _top_values(df, texts, 5).join(
+        tops = _top_values(categories.top_categories(df, texts, 5), "count").join(
             distinct.where(F.col("distinct_count").between(1, 99)).select(COLUMN), COLUMN, "left_semi"
         )
         parts.append(tops)
@@ -226,9 +229,9 @@ def mentioned_columns(df: DataFrame, question: str) -> list[str]:
 
 def profile_mentions(df: DataFrame, question: str) -> DataFrame:
     """Profile the columns a question names: numeric ones get a summary and null share, text
-    ones their top ten values and distinct count, dates their span. Correlation words add the
-    absolute correlations of the named numeric columns; grouping words add a group overview of
-    the named numeric columns by the first named text column."""
+    ones their top ten values and distinct count, dates their span. A question that names several
+    numeric columns also gets their absolute correlations; one that names text columns too gets a
+    group overview of the numeric columns by the first of them."""
     cols = mentioned_columns(df, question)
     if not cols:
         raise ValueError("the question names no column of the table")
@@ -242,18 +245,17 @@ def profile_mentions(df: DataFrame, question: str) -> DataFrame:
         prof = profile_columns(df.select(*[col(c) for c in nums]))
         parts.append(_report("nulls", prof, F.col(COLUMN), {"null_pct": F.col("null_pct")}))
     if texts:
-        parts.append(_top_values(df, texts, 10))
+        parts.append(_top_values(categories.top_categories(df, texts, 10), "count"))
         prof = profile_columns(df.select(*[col(c) for c in texts]))
         parts.append(_report("distinct", prof, F.col(COLUMN), {"distinct_count": F.col("distinct_count")}))
     if dates:
         d = profile_dates(df, dates)
         parts.append(_report("dates", d, F.col(COLUMN), {"span_days": F.col("span_days")},
                              {"earliest": F.col("earliest"), "latest": F.col("latest")}))
-    q = question.lower()
-    if len(nums) >= 2 and any(w in q for w in CORRELATION_WORDS):
+    if len(nums) >= 2:
         m = correlation.correlation_matrix(df, nums, fill=None, absolute=True)
         parts.append(_report("correlations", m, F.concat_ws(" ~ ", "column_x", "column_y"), {"abs_r": F.col("r")}))
-    if texts and nums and any(w in q for w in GROUPING_WORDS):
+    if texts and nums:
         g = stats.group_overview(df, texts[0], nums[:2], 10)
         numbers = {c: F.col(c) for c in g.columns if c != texts[0]}
         parts.append(_report("group_overview", g, F.col(texts[0]).cast("string"), numbers))
@@ -263,23 +265,37 @@ def profile_mentions(df: DataFrame, question: str) -> DataFrame:
     return out
 
 
-def topic_columns(df: DataFrame, question: str, limit: int = 3) -> list[str]:
-    """Columns chosen by the topics a question touches: a topic counts when one of its words is
-    in the question, and its columns are the headers containing one of its words."""
-    q = question.lower()
-    picked: list[str] = []
-    for words in TOPICS.values():
-        if any(w in q for w in words):
-            for c in df.columns:
-                if c not in picked and any(w in c.lower() for w in words):
-                    picked.append(c)
-    return picked[:limit]
+def topic_columns(
+    df: DataFrame, question: str, dictionary: Sequence[DictionaryColumn], limit: int = 3
+) -> list[str]:
+    """Columns chosen by the topics a question touches.
+
+    A topic is touched when a word of four letters or more from its categories, column names or aliases
+    begins a word of the question; the aliases make this work in each language they are written in. The topics
+    take turns, each giving the columns that the question comes closest to naming first.
+    """
+    asked = plain(question).split()
+
+    def matches(texts: Sequence[str | None]) -> int:
+        words = {w for t in texts if t for w in plain(t).split() if len(w) >= 4}
+        return sum(any(a.startswith(w) for a in asked) for w in words)
+
+    queues = []
+    for categories_of_topic in TOPICS.values():
+        entries = [e for e in dictionary if e.category in categories_of_topic and known_as(df, e)]
+        scores = {e.name: matches([e.name, *e.aliases]) for e in entries}
+        if any(scores.values()) or (entries and matches(categories_of_topic)):
+            queues.append([known_as(df, e) for e in sorted(entries, key=lambda e: -scores[e.name])])
+    turns = [column for turn in zip_longest(*queues) for column in turn if column]
+    return turns[:limit]
 
 
-def profile_topic(df: DataFrame, question: str, limit: int = 3) -> DataFrame:
+def profile_topic(
+    df: DataFrame, question: str, dictionary: Sequence[DictionaryColumn], limit: int = 3
+) -> DataFrame:
     """Answer a question through its topics: for each of the first ``limit`` chosen columns,
     mean, min, max and median when numeric, else the top five values as a share of all rows."""
-    cols = topic_columns(df, question, limit)
+    cols = topic_columns(df, question, dictionary, limit)
     if not cols:
         raise ValueError("the question touches none of the topics")
     kinds = {f.name: f.dataType for f in df.schema.fields}
@@ -292,8 +308,7 @@ def profile_topic(df: DataFrame, question: str, limit: int = 3) -> DataFrame:
             "mean": F.col("mean"), "min": F.col("min"), "max": F.col("max"), "median": F.col("median")}))
     if others:
         top = categories.grouped_top_categories(df, others, (), 5)
-        parts.append(_report("topic_values", top, F.col(COLUMN), {"pct": F.col("pct"), "rank": F.col("rank")},
-                             {"value": F.col("value")}))
+        parts.append(_top_values(top, "pct", "topic_values"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -34,32 +34,52 @@ BUILTIN_KPIS: dict[str, dict[str, KpiFunction]] = {
 }
 
 
-def _generic(df: DataFrame) -> dict[str, KpiFunction]:
-    nums = numeric_columns(df)[:10]
-    texts = string_columns(df)[:3]
+def _generic(df: DataFrame, ids: Sequence[str]) -> dict[str, KpiFunction]:
+    """Statistics over every measure and text column; ``ids`` are neither."""
+    nums = [c for c in numeric_columns(df) if c not in ids]
+    texts = [c for c in string_columns(df) if c not in ids]
     dates = timestamp_columns(df)
     out: dict[str, KpiFunction] = {}
     if nums:
         out["StatisticalSummary"] = lambda d: stats.summary_with_outliers(d, nums)
-        out["NumericDistribution"] = lambda d: histogram.auto_histogram(d, nums[:5])
+        out["NumericDistribution"] = lambda d: histogram.auto_histogram(d, nums)
     if len(nums) >= 2:
         out["CorrelationMatrix"] = lambda d: correlation.correlation_matrix(d, nums)
     if texts:
-        out["CategoryCounts"] = lambda d: categories.category_counts(d, texts)
+        out["TopCategories"] = lambda d: categories.top_categories(d, texts)
     if dates and nums:
-        out["MonthlyTrend"] = lambda d: trends.monthly_stats(d, dates[0], nums[:5])
+        out["MonthlyTrend"] = lambda d: trends.monthly_stats(d, dates[0], nums)
     return out
 
 
-def flatten(result: DataFrame, kpi: str) -> DataFrame:
-    """A KPI result as ``(kpi, key, metric, value)``: the text columns joined with ``|`` as the
-    key, one row per numeric column."""
-    fields = result.schema.fields
-    keys = [f.name for f in fields if not is_numeric(f.dataType) and not isinstance(f.dataType, T.BooleanType)]
-    metrics = [f.name for f in fields if is_numeric(f.dataType)]
-    key = F.concat_ws("|", *[F.col(k).cast("string") for k in keys]) if keys else F.lit(None).cast("string")
+def _generic_by(df: DataFrame, ids: Sequence[str], by: Sequence[str]) -> dict[str, KpiFunction]:
+    """The statistics that are computed for each group."""
+    nums = [c for c in numeric_columns(df) if c not in ids and c not in by]
+    texts = [c for c in string_columns(df) if c not in ids and c not in by]
+    out: dict[str, KpiFunction] = {}
+    if nums:
+        out["StatisticalSummary"] = lambda d: stats.grouped_summary(d, nums, by)
+        out["NumericDistribution"] = lambda d: histogram.auto_histogram(d, nums, by=by)
+    if texts:
+        out["TopCategories"] = lambda d: categories.grouped_top_categories(d, texts, by, 10)
+    return out
+
+
+# Numeric columns that number the rows of a KPI's result, and so belong to its key.
+KEY_NUMBERS = ("bin", "rank")
+
+
+def flatten(result: DataFrame, kpi: str, by: Sequence[str] = ()) -> DataFrame:
+    """A KPI result as ``(*by, kpi, key, metric, value)``: the text columns, and a bin or rank as
+    ``bin 3``, joined with ``|`` as the key, and one row per other numeric column."""
+    fields = [f for f in result.schema.fields if f.name not in by]
+    numbers = [f.name for f in fields if is_numeric(f.dataType)]
+    keys = [F.col(f.name).cast("string") for f in fields if f.name not in numbers and not isinstance(f.dataType, T.BooleanType)]
+    keys += [F.concat(F.lit(f"{n} "), F.col(n).cast("string")) for n in numbers if n in KEY_NUMBERS]
+    key = F.concat_ws("|", *keys) if keys else F.lit(None).cast("string")
+    metrics = [n for n in numbers if n not in KEY_NUMBERS]
     entries = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
-    return result.select(F.lit(kpi).alias("kpi"), key.alias("key"), F.inline(entries))
+    return result.select(*by, F.lit(kpi).alias("kpi"), key.alias("key"), F.inline(entries))
 
 
 def normalized_line(service_line: str) -> str:
@@ -73,13 +93,22 @@ def run_kpis(
     names: Sequence[str] | None = None,
     spec: filters.FilterSpec | None = None,
     groups: Mapping[str, Sequence[str]] | None = None,
+    ids: Sequence[str] = (),
+    by: Sequence[str] = (),
+    functions: Mapping[str, KpiFunction] | None = None,
 ) -> DataFrame:
-    """Every KPI of a service line on the filtered table, in long form. ``names`` restricts the
-    KPIs; an unknown name raises."""
+    """Every KPI of a service line on the filtered table, as ``(*by, kpi, key, metric, value)``.
+
+    ``names`` restricts the KPIs; an unknown name raises. ``ids`` are columns that identify rows and are not
+    measured. ``functions`` adds the caller's own KPIs by name, each from a table to a result. With ``by``, the
+    statistics and stored formulas are computed for each group; built-in KPIs and the caller's functions are
+    then left out unless their result has the group columns.
+    """
     line = normalized_line(service_line)
+    by = list(by)
     src = filters.apply_filters(df, spec) if spec is not None else df
-    registry = dict(BUILTIN_KPIS.get(line, {}))
-    registry.update(_generic(src))
+    whole = {**BUILTIN_KPIS.get(line, {}), **(functions or {})}
+    registry = {**whole, **(_generic_by(src, ids, by) if by else _generic(src, ids))}
     stored = {d.name: d for d in definitions}
     if names is not None:
         unknown = [n for n in names if n not in registry and n not in stored]
@@ -87,17 +116,21 @@ def run_kpis(
             raise ValueError(f"unknown KPI: {', '.join(unknown)}")
         registry = {k: v for k, v in registry.items() if k in names}
         stored = {k: v for k, v in stored.items() if k in names}
-    parts = [flatten(fn(src), name) for name, fn in registry.items()]
+    results = {name: function(src) for name, function in registry.items()}
+    parts = [flatten(r, name, by) for name, r in results.items() if set(by) <= set(r.columns)]
     if stored:
-        evaluated = formulas.evaluate_kpis(src, list(stored.values()), (), groups)
+        evaluated = formulas.evaluate_kpis(src, list(stored.values()), by, groups)
         parts.append(
             evaluated.select(
+                *by,
                 F.col("name").alias("kpi"),
                 F.lit(None).cast("string").alias("key"),
                 F.when(F.col("failed"), F.lit("failed")).otherwise(F.lit("value")).alias("metric"),
                 F.col("value"),
             )
         )
+    if not parts:
+        raise ValueError(f"no KPI of {line!r} has a result for each {', '.join(by)}")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -17,7 +17,6 @@ from wellmetrics.operators.common import (
     COLUMN,
     VALUE,
     clean_value,
-    fits_in_one_task,
     grouped_stats,
     long_form,
     numeric_columns,
@@ -49,8 +48,7 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[str]
     """
     cols = list(cols) if cols is not None else [c for c in numeric_columns(df) if c not in by]
     long = long_form(_drop_null_keys(df, by), cols, by)
-    small = fits_in_one_task(df)
-    stats = grouped_stats(long, [*by, COLUMN], _basic_aggs(), VALUE, QUARTILES, QUARTILE_NAMES, small)
+    stats = grouped_stats(long, [*by, COLUMN], _basic_aggs(), VALUE, QUARTILES, QUARTILE_NAMES)
     return stats.select(
         *by, COLUMN, "count", "mean", "std", "min", "q1", "median", "q3", "max"
     )
@@ -75,9 +73,8 @@ def grouped_summary(
     by = list(by)
     require_columns(df, list(cols) + by)
     long = long_form(_drop_null_keys(df, by), cols, by)
-    small = fits_in_one_task(df)
     stats = grouped_stats(
-        long, [*by, COLUMN], [*_basic_aggs(), F.count(F.lit(1)).alias("rows")], VALUE, QUARTILES, QUARTILE_NAMES, small
+        long, [*by, COLUMN], [*_basic_aggs(), F.count(F.lit(1)).alias("rows")], VALUE, QUARTILES, QUARTILE_NAMES
     ).withColumns(
         {
             "_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
@@ -146,7 +143,7 @@ def distribution_shape(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     cols = list(cols) if cols is not None else numeric_columns(df)
     long = long_form(df, cols)
     aggs = [*shape_moments(), F.min(_v()).alias("min"), F.max(_v()).alias("max")]
-    agg = grouped_stats(long, [COLUMN], aggs, VALUE, (0.5,), ("median",), fits_in_one_task(df))
+    agg = grouped_stats(long, [COLUMN], aggs, VALUE, (0.5,), ("median",))
     guard = (F.col("n") > 2) & (F.col("_m2") > 0)
     return agg.select(
         COLUMN,
@@ -220,8 +217,7 @@ def outlier_rows(df: DataFrame, column: str, by: Sequence[str], keep: Sequence[s
     by = list(by)
     src = _drop_null_keys(df, by)
     long = long_form(src, [column], by)
-    small = fits_in_one_task(df)
-    fences = grouped_stats(long, [*by, COLUMN], [F.count(_v()).alias("_n")], VALUE, (0.25, 0.75), ("q1", "q3"), small)
+    fences = grouped_stats(long, [*by, COLUMN], [F.count(_v()).alias("_n")], VALUE, (0.25, 0.75), ("q1", "q3"))
     fences = fences.select(
         *by,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("low_fence"),

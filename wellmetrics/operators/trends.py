@@ -45,6 +45,12 @@ def _dated_long(df: DataFrame, date: str, cols: Sequence[str], by: Sequence[str]
     return long_form(src.where(col(date).isNotNull()), cols, by, extra={"_ts": col(date)})
 
 
+def _drop_null_keys(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    for b in by:
+        df = df.where(col(b).isNotNull())
+    return df
+
+
 def monthly_stats(df: DataFrame, date: str, cols: Sequence[str]) -> DataFrame:
     """Per column and month ``yyyy-MM``: mean, min, max and count of the values that have a
     date. Months without values are absent."""
@@ -89,13 +95,19 @@ def resample(df: DataFrame, date: str, cols: Sequence[str], by: Sequence[str] =
     grains = _span_grain(df, date, by)
     for b in by:
         grains = grains.where(F.col(b).isNotNull())
+    # A bucket is made of whole days, so rows are summed up by day before they meet their group's grain:
+    # a common group then brings one row per day, not all of its rows.
+    days = long.where(_v().isNotNull()).groupBy(*by, COLUMN, F.to_date("_ts").cast("timestamp_ntz").alias("_ts"))
+    days = days.agg(F.sum(_v()).alias("_sum"), F.count(_v()).alias("_count"))
     if by:
-        joined = long.join(grains.select(*by, "grain"), by)
+        joined = days.join(grains.select(*by, "grain"), by)
     else:
-        joined = long.withColumn("grain", grains.select("grain").scalar())
+        joined = days.withColumn("grain", grains.select("grain").scalar())
     bucketed = joined.withColumn("bucket", period_end(F.col("_ts"), F.col("grain")))
-    agg = bucketed.groupBy(*by, COLUMN, "grain", "bucket").agg(F.avg(_v()).alias("mean"), F.count(_v()).alias("count"))
-    return agg.where(F.col("count") > 0)
+    agg = bucketed.groupBy(*by, COLUMN, "grain", "bucket").agg(
+        (F.sum("_sum") / F.sum("_count")).alias("mean"), F.sum("_count").alias("count")
+    )
+    return agg
 
 
 def adaptive_resample(df: DataFrame, date: str, cols: Sequence[str]) -> DataFrame:
@@ -165,17 +177,29 @@ def linear_trend(df: DataFrame, date: str, cols: Sequence[str], grain: str = "mo
         buckets = monthly_buckets(df, date, cols)
     else:
         raise ValueError(f"unknown grain {grain!r}")
-    return fit_buckets(buckets, [COLUMN])
+    # One row per chosen column, those without a bucket included.
+    chosen = df.sparkSession.createDataFrame([(c,) for c in cols], f"{COLUMN} string")
+    return _with_empty(chosen, fit_buckets(buckets, [COLUMN]), [COLUMN])
+
+
+def _with_empty(keys: DataFrame, fits: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every row of ``keys`` with its fit; 0 buckets and nulls where it has none."""
+    out = keys.join(fits, list(on), "left")
+    return out.withColumn("buckets", F.coalesce("buckets", F.lit(0)))
 
 
 def grouped_trend(df: DataFrame, date: str, column: str, by: Sequence[str]) -> DataFrame:
     """Per group, the trend of ``column`` over buckets whose grain the group picks from its own
-    span."""
+    span. A group without values has 0 buckets, and one without dates no grain either."""
     by = list(by)
     buckets = resample(df, date, [column], by)
-    grains = buckets.select(*by, "grain").distinct()
     fit = fit_buckets(buckets.select(*by, COLUMN, "bucket", "mean"), [*by, COLUMN])
-    return grains.join(fit, by).select(
+    groups = _drop_null_keys(df, by).groupBy(*[col(b).alias(b) for b in by]).agg(
+        whole_days_between(F.min(col(date)), F.max(col(date))).alias("_span")
+    )
+    grain = F.when(F.col("_span").isNotNull(), grain_for_span(F.col("_span")))
+    groups = groups.select(*by, grain.alias("grain"), F.lit(column).alias(COLUMN))
+    return _with_empty(groups, fit, [*by, COLUMN]).select(
         *by, "grain", COLUMN, "buckets", "slope", "intercept", "r2", "strength", "direction", "p_value", "significant"
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellmetrics.operators import current, kpis
+from wellmetrics.plans import headers
 from wellmetrics.plans.sqltext import latest_first
 from wellmetrics.plans.tables import CANONICAL_TO_JOB_COLUMN, JOB_COLUMNS, jobs, table
 from wellmetrics.sources import loader, sink
@@ -21,17 +22,27 @@ JOB_ORDER = ("loaded_at", "file_id", "source_row")
 
 def load_job_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every uploaded file, with the loaded rows written to one job table whose
-    columns carry the dictionary's standard names."""
-    files = table(spark, data_dir, "source_files")
-    rows = jobs(spark, data_dir)
-    outcomes = loader.file_outcomes(files, rows)
-    loaded = rows.join(outcomes.where(F.col("status") == "loaded").select("file_id"), "file_id", "left_semi")
-    standard = {v: k for k, v in CANONICAL_TO_JOB_COLUMN.items()}
-    named = loaded.select(*[F.col(c).alias(standard.get(c, c)) for c in rows.columns])
-    named.write.parquet(new_folder(spark, "job_table"))
+    columns carry the standard names of the files' headers."""
+    outcomes = loader.file_outcomes(table(spark, data_dir, "source_files"), jobs(spark, data_dir))
+    write_job_table(spark, data_dir, outcomes, new_folder(spark, "job_table"))
     return outcomes
 
 
+def write_job_table(spark: SparkSession, data_dir: str, outcomes: DataFrame, path: str) -> None:
+    """Writes the rows of all loaded files to ``path``.
+
+    A column takes the canonical name that a loaded file's header for it was matched to through the
+    column dictionary; one that no file has a matching header for keeps its name.
+    """
+    loaded = outcomes.where(F.col("status") == "loaded").select("file_id")
+    names = headers.standardize_file_headers(spark, data_dir).join(loaded, "file_id", "left_semi")
+    # At most one row per dictionary entry.
+    known = names.where(F.col("standard_name").isin(*CANONICAL_TO_JOB_COLUMN)).select("standard_name").distinct()
+    found = {CANONICAL_TO_JOB_COLUMN[r["standard_name"]]: r["standard_name"] for r in known.collect()}
+    rows = jobs(spark, data_dir).join(loaded, "file_id", "left_semi")
+    rows.withColumnsRenamed(found).write.parquet(path)
+
+
 LOAD_JOB_DATASET_SQL = """
 WITH n AS (SELECT file_id, count(*) AS rows FROM stimulation_jobs GROUP BY file_id),
 f AS (SELECT f.file_id, f.file_type, f.size_bytes, coalesce(n.rows, 0) AS rows,

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from wellmetrics.operators import profiling
-
-from wellmetrics.plans.tables import JOB_IDS, JOB_MEASURES, JOB_TEXT, JOB_TIMESTAMPS, jobs, table
+from wellmetrics.plans.tables import JOB_IDS, JOB_MEASURES, JOB_TEXT, JOB_TIMESTAMPS, job_dictionary, jobs, table
 
 # Questions the job-table assistant answers from the data alone.
 MENTIONS_QUESTION = (
@@ -61,7 +59,7 @@ PROFILE_DATES_SQL = " UNION ALL ".join(
 
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report profiling the whole job table."""
-    return profiling.profile_dataset(jobs(spark, data_dir), declared_classes(spark, data_dir))
+    return profiling.profile_dataset(jobs(spark, data_dir), declared_classes(spark, data_dir), JOB_IDS)
 
 
 def profile_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +68,7 @@ def profile_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A question about cost, production and wells answered through bilingual topics."""
-    return profiling.profile_topic(jobs(spark, data_dir), TOPIC_QUESTION)
+    """A question about cost, production and wells answered through the topics of the column dictionary."""
+    return profiling.profile_topic(jobs(spark, data_dir), TOPIC_QUESTION, job_dictionary(spark, data_dir))
 
 

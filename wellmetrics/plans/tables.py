@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellmetrics.operators.roles import DictionaryColumn
+
 TABLES = (
     "wells",
     "source_files",
@@ -67,6 +69,18 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def job_dictionary(spark: SparkSession, data_dir: str) -> list[DictionaryColumn]:
+    """The job table's columns with the names that files give them (a fixed configuration table)."""
+    rows = table(spark, data_dir, "column_dictionary").orderBy("position").collect()
+    return [
+        DictionaryColumn(
+            CANONICAL_TO_JOB_COLUMN[r["canonical_name"]], (r["canonical_name"], *(r["aliases"] or ())), r["category"]
+        )
+        for r in rows
+        if r["canonical_name"] in CANONICAL_TO_JOB_COLUMN
+    ]
+
+
 def jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "stimulation_jobs")
 

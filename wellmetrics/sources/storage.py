@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,3 +29,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path for one run's table: ``<shared root>/<name>-<unique id>``; nothing is created."""
     return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, computed now and kept in the shared checkpoint folder, partition by partition.
+
+    Later steps neither recompute them nor depend on the executors that made them, and all see the same
+    rows in the same partitions.
+    """
+    context = df.sparkSession.sparkContext
+    root = shared_root(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return df.checkpoint()
