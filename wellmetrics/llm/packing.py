@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellmetrics.sources.storage import saved
+
 #: Tokens per sequence, and pieces that are packed together in one task.
 CAPACITY = 4096
 PIECES_PER_SHARD = 8192
@@ -83,6 +85,8 @@ def pack_documents(
         F.col(source).isNull().alias("any_source"),
         F.col(cluster).isNull().alias("any_cluster"),
     ).where("total > 0")
+    # Lengths may be costly to compute, and the rows are needed three times.
+    rows = saved(rows)
     shards = max(1, -(-rows.count() // pieces_per_shard))
     full = rows.where(F.col("total") >= capacity).select("id", F.explode(F.sequence(F.lit(1).cast("long"), F.floor(F.col("total") / capacity))).alias("n"))
     full = full.select(
