@@ -182,7 +182,8 @@ def write_index(records: DataFrame, path: str) -> None:
             yield packed(rows)
 
     captures = records.withColumnRenamed("path", "file").select(*_CAPTURE_FIELDS)
-    ordered = captures.mapInArrow(keyed, "key string, line string").orderBy("key", "line")
+    # Saved, since a sort reads its input twice: to find the ranges, and to deal the rows to them.
+    ordered = saved(captures.mapInArrow(keyed, "key string, line string")).orderBy("key", "line")
     packed = ordered.mapInArrow(blocks, "first_key string, last_key string, body binary")
     packed.withColumn("block_id", F.monotonically_increasing_id()).write.parquet(f"{path}/blocks")
     written = records.sparkSession.read.parquet(f"{path}/blocks")
