@@ -13,7 +13,7 @@ from wellmetrics.operators.common import distributed_quantiles, positions, ranke
 @pytest.fixture
 def many_partitions(spark):
     """Small advisory partitions, so that adaptive execution merges shuffles by their size."""
-    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40k",
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k",
                 "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
     before = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
@@ -24,12 +24,13 @@ def many_partitions(spark):
 
 
 def _wide(spark, rows=60_000):
-    # Text of very uneven length, so partitions differ in bytes with and without it.
+    # Text that does not compress and is long for some keys only, so partitions differ in bytes with and without it.
+    text = F.concat(*[F.sha2(F.concat(F.col("id").cast("string"), F.lit(f"-{i}")), 512) for i in range(4)])
     return spark.range(rows).select(
         F.pmod(F.xxhash64("id"), F.lit(1_000_000)).alias("k"),
         "id",
         (F.col("id") % 3).alias("g"),
-        F.repeat(F.lit("x"), F.pmod(F.xxhash64("id"), F.lit(7)).cast("int") ** 3).alias("note"),
+        F.when(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 300_000, text).alias("note"),
     )
 
 
