@@ -47,6 +47,7 @@ def test_cells_hold_every_pair(spark):
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
 def test_similar_groups(spark, words, size, percent, monkeypatch):
     monkeypatch.setattr(similar_sets, "SETS_PER_CELL", 8)
+    monkeypatch.setattr(similar_sets, "SHARED_SETS", 1)
     base = words(150)
     texts = [" ".join(base)] * 3
     for i in range(30):

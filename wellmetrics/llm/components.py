@@ -25,23 +25,25 @@ def component_labels(edges: DataFrame) -> DataFrame:
     gives an empty result.
     """
     links = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    before = None
-    while True:
+    before, now = None, _fingerprint(links)
+    while now != before:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = saved(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = saved(large.where("u <> v").distinct())
-        lowest = saved(large.groupBy("u").agg(F.min("v").alias("m")))
+        large = large.where("u <> v").distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
         links = saved(small.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
+        before, now = now, _fingerprint(links)
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
 
+def _fingerprint(links: DataFrame) -> tuple:
+    """Tells one set of links from another."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
 def comparison_cells(members: DataFrame, group: str, salt: str, most: int) -> DataFrame:
     """The rows of ``members`` dealt to cells in which all pairs of a group meet, with bounded cells.
 

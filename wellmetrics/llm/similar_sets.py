@@ -15,18 +15,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellmetrics.llm.components import comparison_cells, component_labels, sized_for_join
+from wellmetrics.llm.components import component_labels, sized_for_join
 from wellmetrics.llm.hashing import LONGEST, RangeHash, mixed
 from wellmetrics.sources.storage import saved
 
 #: Orders that a filter intersects, and the chance that a pair just at the threshold passes no filter.
 ORDERS = 7
 MISS = 1e-7
-#: Sets compared with each other in one task.
+#: Sets compared with each other in one task, and sets that all cells of a larger cluster share.
 SETS_PER_CELL = 512
+SHARED_SETS = 32
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -117,6 +118,51 @@ def linked_roots(links: np.ndarray) -> np.ndarray:
         roots = lower
 
 
+def chunks_of(rows: str) -> Column:
+    """Cells that so many sets are dealt to."""
+    return F.ceil(F.col(rows) / SETS_PER_CELL).cast("int")
+
+
+def chunk_in(chunks: str) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(7)), F.col(chunks)).cast("int")
+
+
+def first_cells(members: DataFrame) -> DataFrame:
+    """``members(node, id, cluster)`` dealt to cells ``(cluster, cell_a, cell_b)`` of bounded size.
+
+    A cluster that fits is one cell. The cells of a larger one share a few of its sets, so that near copies of
+    those come together whatever cell they are in; each set is in one cell but for the shared ones.
+    """
+    sizes = saved(members.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1"))
+    dealt = members.join(sizes, "cluster").withColumn("chunks", chunks_of("n"))
+    first = Window.partitionBy("cluster").orderBy(F.xxhash64("node"), "node")
+    shared = dealt.where("chunks > 1").withColumn("place", F.row_number().over(first)).where(F.col("place") <= SHARED_SETS)
+    everywhere = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("cell_a")
+    shared = shared.select("node", "id", "cluster", everywhere)
+    cells = dealt.select("node", "id", "cluster", chunk_in("chunks").alias("cell_a")).unionByName(shared)
+    return cells.withColumn("cell_b", F.lit(0))
+
+
+def remaining_cells(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Cells for the pairs that the first ones left open: those of clusters too large for one cell whose sets are
+    not all connected yet. Every set outside a cluster's largest component meets every set of the cluster.
+    """
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("n")).where(F.col("n") > SETS_PER_CELL)
+    placed = members.join(sizes, "cluster").join(labels, "node", "left")
+    placed = saved(placed.withColumn("component", F.coalesce("component", "node")))
+    parts = placed.groupBy("cluster", "component").agg(F.count("*").alias("size"))
+    largest = parts.groupBy("cluster").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("n"))
+    largest = largest.select("cluster", "main.component", (F.col("n") - F.col("main.size")).alias("outside")).where("outside > 0")
+    largest = largest.withColumnRenamed("component", "main").withColumn("outer_chunks", chunks_of("outside"))
+    placed = placed.join(largest, "cluster").withColumn("chunks", chunks_of("n"))
+    outer = placed.where("component <> main").withColumn("cell_b", chunk_in("outer_chunks"))
+    outer = outer.withColumn("cell_a", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    every = placed.withColumn("cell_a", chunk_in("chunks"))
+    every = every.withColumn("cell_b", F.explode(F.sequence(F.lit(0), F.col("outer_chunks") - 1)))
+    columns = ["node", "id", "cluster", "cell_a", "cell_b"]
+    return outer.select(columns).unionByName(every.select(columns))
+
+
 def similar_groups(
     docs: DataFrame,
     shingle: int = 5,
@@ -161,9 +207,6 @@ def similar_groups(
     candidates = component_labels(edges).withColumnRenamed("component", "cluster")
 
     chosen = saved(sets.select("node", "id").join(candidates, "node"))
-    cells = saved(comparison_cells(chosen, "cluster", "node", SETS_PER_CELL).drop("chunk"))
-    with_text = texts.join(sized_for_join(cells), "id")
-
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         found = {}
         for node, text in zip(frame["node"], frame["text"], strict=True):
@@ -178,8 +221,15 @@ def similar_groups(
         linked = roots != np.arange(len(nodes))
         return pd.DataFrame({"a": nodes[linked], "b": nodes[roots[linked]]})
 
-    links = with_text.groupBy("cluster", "cell_a", "cell_b").applyInPandas(compare, "a long, b long")
+    def linked(cells: DataFrame) -> DataFrame:
+        with_text = texts.join(sized_for_join(cells), "id")
+        return saved(with_text.groupBy("cluster", "cell_a", "cell_b").applyInPandas(compare, "a long, b long"))
+
+    links = linked(saved(first_cells(chosen)))
     labels = component_labels(links)
+    others = saved(remaining_cells(chosen, labels))
+    if not others.isEmpty():
+        labels = component_labels(links.unionByName(linked(others)))
     smallest = sets.select("node", "id").join(labels, "node").groupBy("component").agg(F.min("id").alias("component_id"))
     groups = saved(labels.join(smallest, "component").select("node", "component_id"))
     alone = sets.select("node", F.col("id").alias("own"))
