@@ -9,6 +9,21 @@ from pyspark.sql import functions as F
 from wellmetrics.sources.storage import saved
 
 
+#: Rows of a few numbers that one task goes through.
+ROWS_PER_TASK = 1_000_000
+
+
+def tasks_for(rows: int) -> int:
+    return 1 + rows // ROWS_PER_TASK
+
+
+def gathered(df: DataFrame) -> DataFrame:
+    """A saved table of few narrow columns in as many partitions as its rows need, so that small tables do not
+    make each later step start, and write files for, all the partitions of a large shuffle."""
+    df = saved(df)
+    return df.coalesce(tasks_for(df.count()))
+
+
 def sized_for_join(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
     """A saved table of few narrow columns, marked for broadcast if it has at most ``most_rows`` rows; else as
     it is, for a shuffled join."""
@@ -27,13 +42,17 @@ def component_labels(edges: DataFrame) -> DataFrame:
     links = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     before, now = None, _fingerprint(links)
     while now != before:
+        # The number of links never grows, so the tasks of a round can follow it.
+        tasks = tasks_for(now[0])
+        links = links.coalesce(tasks)
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u <> v").distinct()
+        large = large.where("u <> v").coalesce(tasks).distinct().coalesce(tasks)
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
-        links = saved(small.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct())
+        stars = small.coalesce(tasks).unionByName(lowest.select("u", F.col("m").alias("v")).coalesce(tasks))
+        links = saved(stars.distinct().coalesce(tasks))
         before, now = now, _fingerprint(links)
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

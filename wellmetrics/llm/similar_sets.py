@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellmetrics.llm.components import component_labels, sized_for_join
+from wellmetrics.llm.components import component_labels, gathered, sized_for_join
 from wellmetrics.llm.hashing import LONGEST, RangeHash, mixed
 from wellmetrics.sources.storage import saved
 
@@ -133,7 +133,7 @@ def first_cells(members: DataFrame) -> DataFrame:
     A cluster that fits is one cell. The cells of a larger one share a few of its sets, so that near copies of
     those come together whatever cell they are in; each set is in one cell but for the shared ones.
     """
-    sizes = saved(members.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1"))
+    sizes = gathered(members.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1"))
     dealt = members.join(sizes, "cluster").withColumn("chunks", chunks_of("n"))
     first = Window.partitionBy("cluster").orderBy(F.xxhash64("node"), "node")
     shared = dealt.where("chunks > 1").withColumn("place", F.row_number().over(first)).where(F.col("place") <= SHARED_SETS)
@@ -149,7 +149,7 @@ def remaining_cells(members: DataFrame, labels: DataFrame) -> DataFrame:
     """
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n")).where(F.col("n") > SETS_PER_CELL)
     placed = members.join(sizes, "cluster").join(labels, "node", "left")
-    placed = saved(placed.withColumn("component", F.coalesce("component", "node")))
+    placed = gathered(placed.withColumn("component", F.coalesce("component", "node")))
     parts = placed.groupBy("cluster", "component").agg(F.count("*").alias("size"))
     largest = parts.groupBy("cluster").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("n"))
     largest = largest.select("cluster", "main.component", (F.col("n") - F.col("main.size")).alias("outside")).where("outside > 0")
@@ -202,11 +202,11 @@ def similar_groups(
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(nodes)], ["key", "node"])
 
     agreeing = sets.select("node", "keys").mapInArrow(spread, "key long, node long")
-    lowest = saved(agreeing.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    lowest = gathered(agreeing.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"))
     edges = agreeing.withColumnRenamed("node", "a").join(lowest, "key").where("a <> b").select("a", "b").distinct()
     candidates = component_labels(edges).withColumnRenamed("component", "cluster")
 
-    chosen = saved(sets.select("node", "id").join(candidates, "node"))
+    chosen = gathered(sets.select("node", "id").join(candidates, "node"))
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         found = {}
         for node, text in zip(frame["node"], frame["text"], strict=True):
@@ -223,17 +223,17 @@ def similar_groups(
 
     def linked(cells: DataFrame) -> DataFrame:
         with_text = texts.join(sized_for_join(cells), "id")
-        return saved(with_text.groupBy("cluster", "cell_a", "cell_b").applyInPandas(compare, "a long, b long"))
+        return gathered(with_text.groupBy("cluster", "cell_a", "cell_b").applyInPandas(compare, "a long, b long"))
 
-    links = linked(saved(first_cells(chosen)))
+    links = linked(gathered(first_cells(chosen)))
     labels = component_labels(links)
-    others = saved(remaining_cells(chosen, labels))
+    others = gathered(remaining_cells(chosen, labels))
     if not others.isEmpty():
         labels = component_labels(links.unionByName(linked(others)))
     smallest = sets.select("node", "id").join(labels, "node").groupBy("component").agg(F.min("id").alias("component_id"))
-    groups = saved(labels.join(smallest, "component").select("node", "component_id"))
+    groups = gathered(labels.join(smallest, "component").select("node", "component_id"))
     alone = sets.select("node", F.col("id").alias("own"))
-    copies = saved(described.groupBy("node").agg(F.count("*").alias("n")).where("n > 1 and node is not null").select("node"))
+    copies = gathered(described.groupBy("node").agg(F.count("*").alias("n")).where("n > 1 and node is not null").select("node"))
     groups = saved(alone.join(copies, "node").join(groups, "node", "full").select("node", F.coalesce("component_id", "own").alias("component_id")))
     result = described.select("id", "n_shingles", "node").join(sized_for_join(groups), "node", "left")
     return result.select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
