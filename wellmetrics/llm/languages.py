@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 #: Letter-sequence features of a text, and labelled rows per language that the models are fitted on.
 FEATURES = 4096
 SAMPLE_PER_LANGUAGE = 400
+#: Shares that each language's rows are dealt to while the sample is picked.
+SHARES = 64
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -119,8 +121,12 @@ def fit_languages(
     """
     usable = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("language"))
     usable = usable.where("language is not null and text is not null").withColumn("pick", F.xxhash64("text"))
+    # A common language is first cut to the wanted number in each of several shares, so no task ranks all its rows.
+    share = F.pmod("pick", F.lit(SHARES)).alias("share")
+    in_share = Window.partitionBy("language", "share").orderBy("pick")
     first = Window.partitionBy("language").orderBy("pick")
-    bounds = usable.select("language", "pick").withColumn("n", F.row_number().over(first))
+    bounds = usable.select("language", "pick", share).withColumn("n", F.row_number().over(in_share))
+    bounds = bounds.where(F.col("n") <= per_language).withColumn("n", F.row_number().over(first))
     bounds = bounds.where(F.col("n") <= per_language).groupBy("language").agg(F.max("pick").alias("last"))
     # One row per language.
     sample = usable.join(F.broadcast(bounds), "language").where("pick <= last").dropDuplicates(["language", "pick"])
