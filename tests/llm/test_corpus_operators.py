@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from wellmetrics.llm import archives, similar_sets, vectors
+from wellmetrics.llm import archives, repeats, similar_sets, vectors
 from wellmetrics.llm.components import comparison_cells, component_labels
 from wellmetrics.llm.contamination import find_contamination
 from wellmetrics.llm.packing import best_fit, pack_documents
@@ -75,22 +75,40 @@ def test_long_texts_are_split_between_words(words):
     assert len(similar_sets.word_hashes(text.split(b"\t")[0])) == 60_000
 
 
-def test_repeats_are_removed(spark, words):
-    shared, other = " ".join(words(60)), "é" * 150
-    texts = [f"{' '.join(words(40))} {shared} {' '.join(words(30))}" for _ in range(4)]
-    texts += [shared[20:], other, other + "!", "z" * 900, None, "", "short", "short", texts[0], " ".join(words(30_000))]
-    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, spans int")
+def without_repeats(texts, length=200):
+    """Bytes, removed bytes, spans and rest of every text, by comparing all passages."""
     data = [(t or "").encode() for t in texts]
-    seen = Counter(d[k : k + 200] for d in data for k in range(len(d) - 199))
+    seen = Counter(d[k : k + length] for d in data for k in range(len(d) - length + 1))
     want = {}
     for i, d in enumerate(data):
         gone = np.zeros(len(d), bool)
-        for k in range(len(d) - 199):
-            if seen[d[k : k + 200]] > 1:
-                gone[k : k + 200] = True
+        for k in range(len(d) - length + 1):
+            if seen[d[k : k + length]] > 1:
+                gone[k : k + length] = True
         runs = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
         want[i] = (len(d), int(gone.sum()), runs, bytes(np.frombuffer(d, np.uint8)[~gone]))
+    return want
+
+
+def test_repeats_are_removed(spark, words):
+    shared, other = " ".join(words(60)), "é" * 150
+    texts = [f"{' '.join(words(40))} {shared} {' '.join(words(30))}" for _ in range(4)]
+    texts += [shared[20:], other, other + "!", "z" * 900, None, "", "short", "short", texts[0], " ".join(words(30_000))]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, spans int")
+    got = remove_repeats(docs).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == without_repeats(texts)
+
+
+def test_a_common_line_is_no_repeat_of_its_surroundings(spark, words, monkeypatch):
+    monkeypatch.setattr(repeats, "PHRASES_PER_CELL", 4)
+    line, longer = " ".join(words(14))[:120], " ".join(words(40))
+    texts = [f"{line} {' '.join(words(60))}" for _ in range(20)]
+    texts += [f"{' '.join(words(30))} {line} {' '.join(words(30))}" for _ in range(20)]
+    texts += [f"{' '.join(words(30))} {line} {longer} {' '.join(words(30))}" for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = remove_repeats(docs).collect()
+    want = without_repeats(texts)
+    assert sum(w[1] > 0 for w in want.values()) == 3
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == want
 
 

@@ -3,7 +3,7 @@ bounded cells for pairwise comparison."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmetrics.sources.storage import saved
@@ -63,11 +63,12 @@ def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
 
-def comparison_cells(members: DataFrame, group: str, salt: str, most: int) -> DataFrame:
+def comparison_cells(members: DataFrame, group: str, salt: str | Column, most: int) -> DataFrame:
     """The rows of ``members`` dealt to cells in which all pairs of a group meet, with bounded cells.
 
     A group of at most ``most`` rows is one cell. A larger one is cut into chunks by the hash of ``salt``,
-    and each pair of chunks is a cell, so a row is repeated once per chunk and no row is left out. Adds
+    and each pair of chunks is a cell, so a row is repeated once per chunk and no row is left out. Chunks are only
+    bounded if ``salt`` differs between the rows of a group. Adds
     ``cell_a``, ``cell_b`` (the pair of chunks) and ``chunk``; within a cell with ``cell_a <> cell_b`` only
     rows of different chunks are to be compared. ``group`` must not be null.
     """

@@ -119,20 +119,31 @@ def _edge_repeats(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(arrays, [*names, "bytes"])
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, firsts, times, hashes = [], [], [], []
+        """Rows come cell by cell; small cells are sorted together for speed, and no cell is split."""
+        held, cell, number = [], None, 0
         for batch in batches:
-            for key, start, n, part in zip(*(batch.column(c) for c in ("text_key", "start", "times", "bytes")), strict=True):
+            columns = (batch.column(c) for c in ("core", "cell_a", "cell_b", "text_key", "start", "times", "bytes"))
+            for core, a, b, key, start, n, part in zip(*columns, strict=True):
+                place = core.as_py(), a.as_py(), b.as_py()
+                if place != cell:
+                    if len(held) >= PHRASES_PER_CELL:
+                        yield repeats(held)
+                        held = []
+                    cell, number = place, number + 1
                 suffixes = RangeHash(np.frombuffer(part.as_buffer(), np.uint8)).windows(length)
-                keys.append(key.as_py())
-                firsts.append(start.as_py())
-                times.append(n.as_py())
-                hashes.append(suffixes)
-        if not keys:
-            return
+                held.append((number, key.as_py(), start.as_py(), n.as_py(), suffixes))
+        if held:
+            yield repeats(held)
+
+    def repeats(held: list[tuple[int, int, int, int, np.ndarray]]) -> pa.RecordBatch:
+        cells, keys, firsts, times, hashes = zip(*held, strict=True)
         sizes = np.array([len(h) for h in hashes])
         suffixes, owner = np.concatenate(hashes), np.repeat(np.arange(len(keys)), sizes)
+        # A phrase may be in several cells and must not meet itself. The sort is stable, so equal suffixes of one cell
+        # are neighbours.
         order = np.argsort(suffixes, kind="stable")
-        same = suffixes[order][1:] == suffixes[order][:-1]
+        cell = np.array(cells)[owner[order]]
+        same = (suffixes[order][1:] == suffixes[order][:-1]) & (cell[1:] == cell[:-1])
         repeated = np.zeros(len(suffixes), bool)
         repeated[order[1:][same]] = True
         repeated[order[:-1][same]] = True
@@ -147,9 +158,10 @@ def _edge_repeats(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
         who = owner[begin]
         first = np.array(firsts)[who] + offset[begin]
         columns = [np.array(keys, np.int64)[who], first, first + end - begin]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["text_key", "first", "after"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["text_key", "first", "after"])
 
-    cells = comparison_cells(edges, "core", "start", PHRASES_PER_CELL)
+    # Headers start at the same place in all their texts, so the start alone would not divide them.
+    cells = comparison_cells(edges, "core", F.struct("text_key", "start"), PHRASES_PER_CELL)
     phrase = F.struct("start", "starts", "core", "times", "cell_a", "cell_b")
     listed = saved(cells.groupBy("text_key").agg(F.collect_list(phrase).alias("phrases")))
     keys = sized_for_join(listed.select("text_key"))
@@ -158,7 +170,8 @@ def _edge_repeats(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
         contexts,
         "text_key long, start long, starts int, core long, times int, cell_a int, cell_b int, bytes binary",
     )
-    together = with_bytes.repartition("core", "cell_a", "cell_b")
+    cell = ["core", "cell_a", "cell_b"]
+    together = with_bytes.repartition(*cell).sortWithinPartitions(*cell)
     return together.mapInArrow(sort_suffixes, "text_key long, first long, after long")
 
 
