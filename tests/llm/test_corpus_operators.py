@@ -133,6 +133,21 @@ def test_vectors(spark, monkeypatch):
     assert all(r["kept"] == (r["component_id"] == i) for i, r in got.items())
 
 
+def test_vectors_with_a_common_direction(spark):
+    random = np.random.default_rng(4)
+    # Two vectors alone lie on opposite sides of their mean.
+    pair = spark.createDataFrame([(1, [1.0, 0.0, 0.0, 0.1]), (2, [1.0, 0.1, 0.0, 0.0])], "vec_id long, embedding array<double>")
+    assert [r["n_links"] for r in vectors.near_vectors(pair).collect()] == [1, 1]
+    one = random.normal(size=(400, 32)) * 0.5 + 1
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside = random.normal(size=one.shape)
+    aside -= (aside * one).sum(1, keepdims=True) * one
+    other = 0.951 * one + (1 - 0.951**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([one, other]))]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sum(r["n_links"] > 0 for r in got) >= 0.99 * len(rows)
+
+
 def test_contamination(spark, words):
     item, small = words(30), words(4)
     texts = [" ".join(words(50) + item[:20] + words(10)), " - ".join(item).replace("a", "A").replace("k", "K"), " ".join(item[:12]), " ".join(small * 2), None, "", " ".join(words(80))]

@@ -81,7 +81,9 @@ def near_vectors(
         sample = np.array([unit(np.array(v)) for v in vectors])
         centre = sample.mean(0)
         needed = math.ceil(bits * tables / size)
-        rotations[size] = centre, np.hstack([learn_rotation(sample - centre, seed) for seed in range(needed)])
+        # Learned around the mean, so that a common direction does not decide most signs; but the signs are those of
+        # the vectors themselves, as angles seen from the mean are wider than the tables are planned for.
+        rotations[size] = np.hstack([learn_rotation(sample - centre, seed) for seed in range(needed)])
     shared = embeddings.sparkSession.sparkContext.broadcast(rotations)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,8 +93,8 @@ def near_vectors(
             for vector in batch.column(1):
                 v = np.array(vector.as_py())
                 # Sizes absent from the sample have one key for all their vectors in each table.
-                centre, rotation = shared.value.get(len(v), (0.0, np.zeros((len(v), bits * tables))))
-                signs = (unit(v) - centre) @ rotation[:, : bits * tables] > 0
+                rotation = shared.value.get(len(v), np.zeros((len(v), bits * tables)))
+                signs = unit(v) @ rotation[:, : bits * tables] > 0
                 codes.append((signs.reshape(tables, bits) @ powers).tolist())
             columns = [*batch.columns, pa.array(codes, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["node", "v", "times", "codes"])
