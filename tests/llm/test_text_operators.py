@@ -81,3 +81,8 @@ def test_odd_pages(spark):
     found = {r["page_id"]: r["text"] for r in render_pages(
         spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()}
     assert found[0] == found[1] == "" and found[4] == "x" and found[8] == "in" and found[9] == "a\nb"
+
+
+@pytest.mark.parametrize("tag", ['<a href="x"">', "<td title=Joe's>", '<a href=/s?q="x>', '<b "\'>', "<i title = 'a>b\"' / >"])
+def test_a_stray_quote_ends_with_its_tag(tag):
+    assert visible_text(f'<p>one {tag}two</p><p class="x">three') == "one two\n\nthree"

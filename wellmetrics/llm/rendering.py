@@ -41,8 +41,13 @@ _CLOSES = {
     "option": ({"option"}, {"select"}),
 }
 _SCOPE = {"table", "td", "th", "caption", "html"}
+# An attribute's name and value. A quote delimits a value only where the value begins; elsewhere it is a letter like others.
+_ATTRIBUTE = (
+    r"([^ \t\n\r\f/>][^ \t\n\r\f/>=]*)"
+    r"(?:[ \t\n\r\f]*=[ \t\n\r\f]*(\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)|[^ \t\n\r\f>\"'][^ \t\n\r\f>]*)?)?"
+)
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S
+    rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[ \t\n\r\f/]+|{_ATTRIBUTE})*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S
 )
 _HIDING = re.compile(
     r"(?:^|\s)(?:hidden(?=[\s=/]|$)(?!\s*=\s*[\"']?until-found)|aria-hidden\s*=\s*[\"']?true"
