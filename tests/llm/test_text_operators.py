@@ -86,3 +86,11 @@ def test_odd_pages(spark):
 @pytest.mark.parametrize("tag", ['<a href="x"">', "<td title=Joe's>", '<a href=/s?q="x>', '<b "\'>', "<i title = 'a>b\"' / >"])
 def test_a_stray_quote_ends_with_its_tag(tag):
     assert visible_text(f'<p>one {tag}two</p><p class="x">three') == "one two\n\nthree"
+
+
+def test_only_hidden_elements_are_left_out():
+    shown = ['title="the hidden costs"', 'data-name="find hidden gems"', "aria-hidden=true", "class=hidden", 'title="style=display:none"',
+             'hidden="until-found"', 'data-style="display:none"']
+    hidden = ["hidden", "HIDDEN=''", "class=a hidden id=b", 'hidden="hidden"', 'style="color:red; display: none"', "style=visibility:hidden"]
+    assert [visible_text(f"<div {a}>text</div>") for a in shown] == ["text"] * len(shown)
+    assert [visible_text(f"<div {a}>text</div>") for a in hidden] == [""] * len(hidden)

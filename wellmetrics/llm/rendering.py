@@ -49,12 +49,9 @@ _ATTRIBUTE = (
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[ \t\n\r\f/]+|{_ATTRIBUTE})*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S
 )
-_HIDING = re.compile(
-    r"(?:^|\s)(?:hidden(?=[\s=/]|$)(?!\s*=\s*[\"']?until-found)|aria-hidden\s*=\s*[\"']?true"
-    r"|style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden))",
-    re.I,
-)
-_START = re.compile(r"\bstart\s*=\s*[\"']?(\d+)", re.I)
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
+_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_START = re.compile(r"\s*(\d+)")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 #: Open elements nested deeper than this are treated as siblings, so that a page cannot exhaust the stack.
 DEEPEST = 200
@@ -63,10 +60,27 @@ DEEPEST = 200
 @dataclass
 class Element:
     name: str
-    attributes: str = ""
+    attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
 
 
+def read_attributes(source: str) -> dict[str, str]:
+    """Names, in lower case, and values of a tag's attributes; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, value in _ATTRIBUTES.findall(source):
+        if value[:1] in ("'", '"'):
+            value = value[1:].removesuffix(value[0])
+        found.setdefault(name.lower(), unescape(value))
+    return found
+
+
+def is_hidden(attributes: dict[str, str]) -> bool:
+    """Whether browsers leave out an element with these attributes. ``aria-hidden`` only concerns screen readers."""
+    if attributes.get("hidden", "until-found").lower() != "until-found":
+        return True
+    return bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
 def build_tree(html: str) -> Element:
     """The visible elements and texts of a page; hidden ones are left out with all they hold."""
     root = Element("html")
@@ -102,8 +116,8 @@ def build_tree(html: str) -> Element:
         elif name in _BLOCKS:
             close({"p"}, _SCOPE | {"li", "div", "blockquote"})
             close({"head"}, set())
-        element = Element(name, match[3])
-        hides = name in _HIDDEN or bool(match[3]) and bool(_HIDING.search(match[3]))
+        element = Element(name, read_attributes(match[3]))
+        hides = name in _HIDDEN or is_hidden(element.attributes)
         if not hidden_from and not hides:
             open_elements[-1].children.append(element)
         if name in _RAW:
@@ -157,7 +171,7 @@ class Page:
 
 
 def _render(element: Element, page: Page) -> None:
-    number = int(m[1]) if element.name == "ol" and (m := _START.search(element.attributes)) else 1
+    number = int(m[1]) if element.name == "ol" and (m := _START.match(element.attributes.get("start", ""))) else 1
     for child in element.children:
         if isinstance(child, str):
             page.text(child)
