@@ -59,7 +59,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The places of all documents in training sequences."""
-    return pack_documents(with_packing_columns(docs), "words", "origin", "copies")
+    return pack_documents(with_packing_columns(docs), "tokens", "origin", "copies")
 
 
 STAGES = [

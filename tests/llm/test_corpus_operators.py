@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from wellmetrics.llm import archives, repeats, similar_sets, vectors
+from wellmetrics.llm import archives, jobs, repeats, similar_sets, vectors
 from wellmetrics.llm.components import comparison_cells, component_labels
 from wellmetrics.llm.contamination import find_contamination
 from wellmetrics.llm.packing import best_fit, pack_documents
 from wellmetrics.llm.repeats import remove_repeats
+from wellmetrics.llm.token_counts import PieceCounter
 
 
 def reachable(nodes, links):
@@ -181,6 +183,19 @@ def test_packing_places_every_token(spark):
         assert len(set(sources)) == len(sources) and len(set(clusters)) == len(clusters)
 
 
+def test_packing_goes_by_tokens_and_near_copies(spark, words):
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), jobs.TOKENIZER_FILE)
+    if not os.path.exists(path):
+        pytest.skip("no tokenizer file")
+    base = words(200)
+    texts = [" ".join(base), " ".join([*base[:-1], "other"]), " ".join(words(200)), "x1" * 5000, "  ", "  ", None]
+    docs = spark.createDataFrame([(i // 2, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r["origin"]: r for r in jobs.with_packing_columns(docs).collect()}
+    counter = PieceCounter(open(path, encoding="utf-8").read())
+    assert {o: r["tokens"] for o, r in got.items()} == {f"s{i}": counter.whole(t or "") for i, t in enumerate(texts)}
+    assert got["s0"]["copies"] == got["s1"]["copies"] != got["s2"]["copies"] and got["s4"]["copies"] == got["s5"]["copies"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = "<p>é\r\n\r\nWARC/1.1\r\n" + "x" * 200
     rows = [(5, "http://b.example.org/x?y", html), (2, "https://www.example.org:81/", html), (7, None, None), (8, "http://[bad", "short"),

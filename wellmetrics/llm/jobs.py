@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellmetrics.llm.archives import indexed_captures, read_archives, write_archives, write_index
+from wellmetrics.llm.components import sized_for_join
 from wellmetrics.llm.contamination import find_contamination
 from wellmetrics.llm.languages import fit_languages, identify_languages
 from wellmetrics.llm.licenses import find_notices
@@ -19,7 +20,7 @@ from wellmetrics.llm.similar_sets import similar_groups
 from wellmetrics.llm.token_counts import count_tokens
 from wellmetrics.llm.vectors import near_vectors
 from wellmetrics.plans.tables import table
-from wellmetrics.sources.storage import new_folder
+from wellmetrics.sources.storage import new_folder, saved
 
 # Phrases whose exact places are counted apart from the approximate matches.
 COUNTED_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
@@ -56,22 +57,29 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents packed into training sequences, with no two of one source or of equal text in a sequence.
-    Lengths are in words."""
-    return pack_documents(with_packing_columns(table(spark, data_dir, "documents")), "words", "origin", "copies")
+    """Documents packed into training sequences, with no two of one source or group of near copies in a sequence."""
+    return pack_documents(with_packing_columns(table(spark, data_dir, "documents")), "tokens", "origin", "copies")
 
 
 def with_packing_columns(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with the document's ``words``, its source as ``origin`` and a mark of its text as ``copies``."""
-    words = F.regexp_count("text", F.lit(r"\S+")).alias("words")
-    return docs.select("doc_id", words, F.col("source").alias("origin"), F.xxhash64("text").alias("copies"))
+    """``doc_id`` with the document's ``tokens``, its source as ``origin`` and a mark of its near copies as ``copies``."""
+    keyed = docs.select("doc_id", "text", F.col("source").alias("origin"), F.xxhash64("text").alias("text_key"))
+    counted = count_tokens(keyed, tokenizer_path(), "text_key").groupBy("text_key").agg(F.first("n_tokens").alias("tokens"))
+    grouped = similar_groups(keyed, keep=("origin", "text_key"))
+    # Texts without words, and those that only rows without an id have, are in no group; their exact copies are alike.
+    in_group = (F.col("n_shingles") > 0) & F.col("component_id").isNotNull()
+    copies = F.when(in_group, F.xxhash64("component_id")).otherwise(F.col("text_key")).alias("copies")
+    return grouped.join(sized_for_join(saved(counted)), "text_key").select("doc_id", "tokens", "origin", copies)
+
+
+def tokenizer_path() -> str:
+    """The vocabulary file, in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of every document, and whether it exceeds a short context. The vocabulary file lies in the folder
-    that the environment variable TOKENIZER_DIR names."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    counted = count_tokens(table(spark, data_dir, "documents"), path)
+    """Tokens of every document, and whether it exceeds a short context."""
+    counted = count_tokens(table(spark, data_dir, "documents"), tokenizer_path())
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

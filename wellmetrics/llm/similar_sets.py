@@ -169,8 +169,9 @@ def similar_groups(
     percent: int = 80,
     id_column: str = "doc_id",
     text_column: str = "text",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``(<id>, n_shingles, component_id)`` for every row of ``docs``.
+    """``(<id>, n_shingles, component_id)`` and the ``keep`` columns for every row of ``docs``.
 
     Two rows are linked when their sets of ``shingle``-word runs have at least ``percent`` per cent of their
     union in common; ``component_id`` is the smallest id reachable by links, the row's own included. Rows
@@ -179,7 +180,10 @@ def similar_groups(
     """
     kind = dict(docs.dtypes)[id_column]
     filters = filters_needed(percent / 100)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    kept = [F.col(f"`{c}`").alias(f"kept_{i}") for i, c in enumerate(keep)]
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *kept)
+    texts = rows.select("id", "text")
+    kept_kinds = "".join(f", {name} {of}" for name, of in rows.dtypes[2:])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,9 +194,10 @@ def similar_groups(
                 nodes.append(set_node(shingles) if len(shingles) else None)
                 keys.append(first_shingles(shingles, filters).tobytes() if len(shingles) else None)
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "node", "keys"])
+            names = ["id", "n_shingles", "node", "keys", *batch.schema.names[2:]]
+            yield pa.RecordBatch.from_arrays([*columns, *batch.columns[2:]], names)
 
-    described = saved(texts.mapInArrow(describe, f"id {kind}, n_shingles long, node long, keys binary"))
+    described = saved(rows.mapInArrow(describe, f"id {kind}, n_shingles long, node long, keys binary{kept_kinds}"))
     sets = described.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,8 +240,13 @@ def similar_groups(
     alone = sets.select("node", F.col("id").alias("own"))
     copies = gathered(described.groupBy("node").agg(F.count("*").alias("n")).where("n > 1 and node is not null").select("node"))
     groups = saved(alone.join(copies, "node").join(groups, "node", "full").select("node", F.coalesce("component_id", "own").alias("component_id")))
-    result = described.select("id", "n_shingles", "node").join(sized_for_join(groups), "node", "left")
-    return result.select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    result = described.drop("keys").join(sized_for_join(groups), "node", "left")
+    return result.select(
+        F.col("id").alias(id_column),
+        "n_shingles",
+        F.coalesce("component_id", "id").alias("component_id"),
+        *[F.col(f"kept_{i}").alias(c) for i, c in enumerate(keep)],
+    )
 
 
 def set_node(shingles: np.ndarray) -> int:
