@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from wellmetrics.llm import languages
 from wellmetrics.llm.languages import fit_languages, identify_languages, language_families
 from wellmetrics.llm.licenses import NoticeFinder, NOTICES, find_notices
 from wellmetrics.llm.rendering import render_pages, visible_text
@@ -94,3 +95,11 @@ def test_only_hidden_elements_are_left_out():
     hidden = ["hidden", "HIDDEN=''", "class=a hidden id=b", 'hidden="hidden"', 'style="color:red; display: none"', "style=visibility:hidden"]
     assert [visible_text(f"<div {a}>text</div>") for a in shown] == ["text"] * len(shown)
     assert [visible_text(f"<div {a}>text</div>") for a in hidden] == [""] * len(hidden)
+
+
+def test_copies_do_not_fill_a_language_sample(spark, words, monkeypatch):
+    sizes, fit = [], languages.fit_machine
+    monkeypatch.setattr(languages, "fit_machine", lambda x, y: sizes.append(len(x)) or fit(x, y))
+    rows = [(" ".join(words(20)), lang) for lang in ("aa", "bb") for _ in range(10)] * 20
+    fit_languages(spark.createDataFrame(rows, "text string, lang string"), per_language=5)
+    assert sizes == [10]

@@ -125,7 +125,9 @@ def fit_languages(
     share = F.pmod("pick", F.lit(SHARES)).alias("share")
     in_share = Window.partitionBy("language", "share").orderBy("pick")
     first = Window.partitionBy("language").orderBy("pick")
-    bounds = usable.select("language", "pick", share).withColumn("n", F.row_number().over(in_share))
+    # Copies count once, so a text with many of them does not fill its language's sample.
+    distinct = usable.select("language", "pick", share).distinct()
+    bounds = distinct.withColumn("n", F.row_number().over(in_share))
     bounds = bounds.where(F.col("n") <= per_language).withColumn("n", F.row_number().over(first))
     bounds = bounds.where(F.col("n") <= per_language).groupBy("language").agg(F.max("pick").alias("last"))
     # One row per language.
