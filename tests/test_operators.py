@@ -223,7 +223,7 @@ def test_json_safe_timestamps(spark):
     assert got == [("2020-01-02T03:04:05", None), ("2020-01-02T03:04:05.120000", 1.5)]
 
 
-def test_distributed_quantiles_match_numpy_and_one_pass(spark):
+def test_distributed_quantiles_match_numpy(spark):
     from wellmetrics.operators.common import distributed_quantiles, grouped_stats
 
     rng = np.random.default_rng(1)
@@ -241,13 +241,10 @@ def test_distributed_quantiles_match_numpy_and_one_pass(spark):
     for g, part in pdf.groupby("g"):
         assert got[g] == pytest.approx(tuple(np.quantile(part["value"], probs)))
     assert "empty" not in got
-    aggs = [F.count("value").alias("n")]
-    one = {r["g"]: tuple(r) for r in grouped_stats(df, ["g"], aggs, "value", probs, names, True).collect()}
-    many = {r["g"]: tuple(r[c] for c in ["g", "n", *names]) for r in grouped_stats(df, ["g"], aggs, "value", probs, names, False).collect()}
-    for g in one:
-        assert one[g][:2] == many[g][:2]
-        if one[g][2] is not None:
-            assert one[g][2:] == pytest.approx(many[g][2:])
+    counted = grouped_stats(df, ["g"], [F.count("value").alias("n")], "value", probs, names)
+    by_group = {r["g"]: (r["n"], r["q1"], r["median"], r["q3"]) for r in counted.collect()}
+    assert by_group["empty"] == (0, None, None, None)
+    assert {g: v[1:] for g, v in by_group.items() if v[0]} == got
 
 
 def test_ranked_within_matches_a_window(spark):

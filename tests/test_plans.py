@@ -16,7 +16,7 @@ WRITING_JOBS = {
     "dedupe_well_readings", "upsert_job_table", "validate_and_quarantine_jobs", "export_kpi_results",
     "load_job_dataset",
 }
-PYTHON_ALLOWED = {"match_header_names", "standardize_file_headers"}
+PYTHON_ALLOWED = {"match_header_names", "standardize_file_headers", "list_file_kpis"}
 
 
 def _jobs():

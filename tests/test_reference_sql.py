@@ -9,7 +9,7 @@ import pkgutil
 import pytest
 
 import wellmetrics.plans as plans
-from conftest import assert_same_rows, duck_rows, spark_rows
+from comparing import assert_same_rows, duck_rows, spark_rows
 
 
 def _cases():
