@@ -14,11 +14,13 @@ from wellmetrics.llm.contamination import find_contamination
 from wellmetrics.llm.languages import fit_languages, identify_languages
 from wellmetrics.llm.licenses import find_notices
 from wellmetrics.llm.packing import pack_documents
+from wellmetrics.llm.quality import fit_quality, score_quality
 from wellmetrics.llm.rendering import render_pages
 from wellmetrics.llm.repeats import remove_repeats
 from wellmetrics.llm.similar_sets import similar_groups
 from wellmetrics.llm.token_counts import count_tokens
 from wellmetrics.llm.vectors import near_vectors
+from wellmetrics.llm.whitening import whiten
 from wellmetrics.plans.tables import table
 from wellmetrics.sources.storage import new_folder, saved
 
@@ -134,3 +136,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(names, 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"),
     )
+
+
+def quality_held_out(doc_id: Column) -> Column:
+    """A fixed third of the documents whose quality labels are never learned from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from two thirds of the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    seen = docs.where(~quality_held_out(F.col("doc_id")))
+    model = fit_quality(seen, table(spark, data_dir, "labels"), metadata=["n_chars"])
+    scored = score_quality(docs.select("doc_id", "text", "n_chars"), model)
+    held_out = quality_held_out(F.col("doc_id")).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding vector along the four directions in which the vectors vary most, each scaled to variance 1."""
+    found = whiten(table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
