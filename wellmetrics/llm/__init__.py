@@ -1,7 +1,7 @@
 """Preparation of text corpora for language-model training, as Spark jobs.
 
 Each module holds one operator with a general interface; ``jobs`` binds them to the tables of a data
-folder (``documents``, ``pages``, ``benchmark``, ``embeddings``).
+folder (``documents``, ``pages``, ``benchmark``, ``embeddings``, ``labels``).
 
 * ``licenses`` - licence notices in texts, also with small edits.
 * ``archives`` - WARC files of web pages with a two-level capture index.
@@ -13,6 +13,9 @@ folder (``documents``, ``pages``, ``benchmark``, ``embeddings``).
 * ``vectors`` - groups of nearly parallel embedding vectors.
 * ``rendering`` - visible text of HTML pages.
 * ``contamination`` - benchmark passages inside training documents.
+* ``quality`` - quality of texts, learned from labelled ones.
+* ``whitening`` - embedding vectors along the directions in which they vary most.
+* ``conversation_trees`` - the beginnings that conversations share.
 * ``components`` - connected components and splitting of large groups, shared by the above.
 """
 

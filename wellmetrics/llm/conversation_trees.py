@@ -49,7 +49,8 @@ def numbered_turns(turns: DataFrame) -> DataFrame:
     """``(conv_id, depth, code, length)``: each turn's place in its conversation from 1, the hash of its role and text, and the text's
     length.
 
-    The order is by ``turn``, nulls first, then by role and text. Turns are sorted in ranges, so a conversation with a large share
+    The order is by ``turn``, nulls first, then by role and text; repeated rows are turns of their own. A null role or text is an empty
+    one, and turns without a ``conv_id`` are left out. Turns are sorted in ranges, so a conversation with a large share
     of all turns spreads over many tasks.
     """
     order = ["conv_id", "turn", F.substring("role", 1, 32), F.substring("text", 1, 32)]
