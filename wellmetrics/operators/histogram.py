@@ -135,7 +135,7 @@ def grouped_distribution(df: DataFrame, column: str, by: Sequence[str], max_bins
     """Per group: the automatic-bin histogram of ``column`` from the group's own values, and on
     every row the group's n, mean, sample std, skewness and excess kurtosis. Shape statistics
     are 0 for a group without values and null when its variance is 0. A group without values
-    gives one row whose bin fields are null."""
+    has one empty bin from 0 to 1."""
     by = list(by)
     src = df
     for b in by:
@@ -154,12 +154,12 @@ def grouped_distribution(df: DataFrame, column: str, by: Sequence[str], max_bins
     out = shape.join(hist, by, "left")
     return out.select(
         *by,
-        F.coalesce(F.col("bins"), F.lit(0)).cast("int").alias("bins"),
-        "bin",
-        "lower",
-        "upper",
-        "center",
-        "count",
+        F.coalesce("bins", F.lit(1)).alias("bins"),
+        F.coalesce("bin", F.lit(0)).alias("bin"),
+        F.coalesce("lower", F.lit(0.0)).alias("lower"),
+        F.coalesce("upper", F.lit(1.0)).alias("upper"),
+        F.coalesce("center", F.lit(0.5)).alias("center"),
+        F.coalesce("count", F.lit(0).cast("bigint")).alias("count"),
         "n",
         "mean",
         "std",

@@ -178,7 +178,7 @@ def linear_trend(df: DataFrame, date: str, cols: Sequence[str], grain: str = "mo
     else:
         raise ValueError(f"unknown grain {grain!r}")
     # One row per chosen column, those without a bucket included.
-    chosen = df.sparkSession.createDataFrame([(c,) for c in cols], f"{COLUMN} string")
+    chosen = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias(COLUMN))
     return _with_empty(chosen, fit_buckets(buckets, [COLUMN]), [COLUMN])
 
 
@@ -191,15 +191,20 @@ def _with_empty(keys: DataFrame, fits: DataFrame, on: Sequence[str]) -> DataFram
 def grouped_trend(df: DataFrame, date: str, column: str, by: Sequence[str]) -> DataFrame:
     """Per group, the trend of ``column`` over buckets whose grain the group picks from its own
     span. A group without values has 0 buckets, and one without dates no grain either."""
+    return grouped_trends(df, date, [column], by)
+
+
+def grouped_trends(df: DataFrame, date: str, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """``grouped_trend`` for several columns in one pass: one row per group and column."""
     by = list(by)
-    buckets = resample(df, date, [column], by)
+    buckets = resample(df, date, cols, by)
     fit = fit_buckets(buckets.select(*by, COLUMN, "bucket", "mean"), [*by, COLUMN])
     groups = _drop_null_keys(df, by).groupBy(*[col(b).alias(b) for b in by]).agg(
         whole_days_between(F.min(col(date)), F.max(col(date))).alias("_span")
     )
     grain = F.when(F.col("_span").isNotNull(), grain_for_span(F.col("_span")))
-    groups = groups.select(*by, grain.alias("grain"), F.lit(column).alias(COLUMN))
-    return _with_empty(groups, fit, [*by, COLUMN]).select(
+    chosen = F.explode(F.array(*[F.lit(c) for c in cols])).alias(COLUMN)
+    return _with_empty(groups.select(*by, grain.alias("grain"), chosen), fit, [*by, COLUMN]).select(
         *by, "grain", COLUMN, "buckets", "slope", "intercept", "r2", "strength", "direction", "p_value", "significant"
     )
 

@@ -286,8 +286,9 @@ h AS (SELECT e.company, e.k AS bins, CAST(e.bin AS INTEGER) AS bin,
              CASE WHEN e.bin + 1 = e.k THEN e.hi ELSE e.lo + (e.bin + 1) * ((e.hi - e.lo) / e.k) END AS upper,
              coalesce(c.count, 0) AS count
       FROM e LEFT JOIN c USING (company, column_name, bin))
-SELECT shape.company, coalesce(h.bins, 0) AS bins, h.bin, h.lower, h.upper, (h.lower + h.upper) / 2 AS center,
-       h.count, n, mean, std, skewness, kurtosis
+SELECT shape.company, coalesce(h.bins, 1) AS bins, coalesce(h.bin, 0) AS bin, coalesce(h.lower, 0) AS lower,
+       coalesce(h.upper, 1) AS upper, coalesce((h.lower + h.upper) / 2, 0.5) AS center, coalesce(h.count, 0) AS count,
+       n, mean, std, skewness, kurtosis
 FROM shape LEFT JOIN h USING (company)
 """
 
