@@ -7,7 +7,6 @@ told apart by models that saw only them.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -24,7 +23,9 @@ SAMPLE_PER_LANGUAGE = 400
 SHARES = 64
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def text_features(text: str) -> np.ndarray:
@@ -89,7 +90,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and score from 0 to 1; ``und`` and 0 for a null text or one without letters."""
-        if not text or not self.families or not _LETTER.search(text):
+        if not text or not self.families or not has_letter(text):
             return UNKNOWN, 0.0
         x = text_features(text)
         family, sure = self.families.predict(x)
@@ -135,7 +136,7 @@ def fit_languages(
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [(r["language"], r["pick"], r["text"]) for r in batch.to_pylist() if _LETTER.search(r["text"])]
+            kept = [(r["language"], r["pick"], r["text"]) for r in batch.to_pylist() if has_letter(r["text"])]
             columns = [[k[0] for k in kept], [k[1] for k in kept], [text_features(k[2]).tobytes() for k in kept]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.binary()), strict=True)],

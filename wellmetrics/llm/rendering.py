@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -53,8 +54,6 @@ _ATTRIBUTES = re.compile(_ATTRIBUTE)
 _HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _START = re.compile(r"\s*(\d+)")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-#: Open elements nested deeper than this are treated as siblings, so that a page cannot exhaust the stack.
-DEEPEST = 200
 
 
 @dataclass
@@ -85,18 +84,22 @@ def build_tree(html: str) -> Element:
     """The visible elements and texts of a page; hidden ones are left out with all they hold."""
     root = Element("html")
     open_elements, hidden_from = [root], 0
+    open_names = Counter()
     at = 0
 
-    def close(names: set[str], stop: set[str]) -> None:
+    def close(names: set[str], stop: set[str], once: bool = False) -> None:
+        """Closes the innermost open element of these names with all in it, then further ones unless ``once``; none beyond ``stop``."""
         nonlocal hidden_from
-        for depth in range(len(open_elements) - 1, 0, -1):
+        depth = len(open_elements) - 1
+        while depth and any(open_names[n] for n in names):
             name = open_elements[depth].name
             if name in names:
+                open_names.subtract(e.name for e in open_elements[depth:])
                 del open_elements[depth:]
                 hidden_from = hidden_from if hidden_from < depth + 1 else 0
-                return close(names, stop)
-            if name in stop:
+            if name in stop or (once and name in names):
                 return
+            depth -= 1
 
     def add(text: str) -> None:
         if text and not hidden_from:
@@ -109,7 +112,7 @@ def build_tree(html: str) -> Element:
             continue
         name = match[2].lower()
         if match[1]:
-            close({name}, set() if name in _SCOPE else _SCOPE)
+            close({name}, set() if name in _SCOPE else _SCOPE, once=True)
             continue
         if name in _CLOSES:
             close(*_CLOSES[name])
@@ -127,8 +130,9 @@ def build_tree(html: str) -> Element:
                 element.children.append(unescape(html[at:stop]))
             closing = html.find(">", stop)
             at = len(html) if not end or closing < 0 else closing + 1
-        elif name not in _VOID and len(open_elements) < DEEPEST:
+        elif name not in _VOID:
             open_elements.append(element)
+            open_names[name] += 1
             if hides and not hidden_from:
                 hidden_from = len(open_elements)
     add(html[at:])
@@ -170,7 +174,21 @@ class Page:
         self.gap = True
 
 
-def _render(element: Element, page: Page) -> None:
+def _finished(task: Generator) -> object:
+    """The result of a task that hands over further tasks and waits for their results. They wait in a list, so elements may be nested to
+    any depth."""
+    waiting, result = [task], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as done:
+            waiting.pop()
+            result = done.value
+    return result
+
+
+def _render(element: Element, page: Page) -> Generator:
     number = int(m[1]) if element.name == "ol" and (m := _START.match(element.attributes.get("start", ""))) else 1
     for child in element.children:
         if isinstance(child, str):
@@ -179,40 +197,43 @@ def _render(element: Element, page: Page) -> None:
             page.end_line()
         elif child.name == "table":
             page.space()
-            for line in _table(child):
+            for line in (yield _table(child)):
                 page.add(line)
             page.gap = True
         elif child.name == "pre":
             page.space()
-            for line in _plain(child).strip("\n").split("\n"):
+            for line in (yield _plain(child)).strip("\n").split("\n"):
                 page.add(line.rstrip())
             page.gap = True
         elif child.name == "li":
             page.end_line()
             mark = f"{number}. " if element.name == "ol" else "- "
             number += 1
-            inner = _lines(child)
+            inner = yield _lines(child)
             for i, line in enumerate(inner):
                 page.add((mark if i == 0 else " " * len(mark)) + line if line else line)
         elif child.name in _BLOCKS:
             nested = child.name in ("ul", "ol") and element.name == "li"
             around = page.space if child.name in _SPACED and not nested else page.end_line
             around()
-            _render(child, page)
+            yield _render(child, page)
             around()
         else:
-            _render(child, page)
+            yield _render(child, page)
 
 
-def _lines(element: Element) -> list[str]:
+def _lines(element: Element) -> Generator:
     page = Page()
-    _render(element, page)
+    yield _render(element, page)
     page.end_line()
     return page.lines
 
 
-def _plain(element: Element) -> str:
-    return "".join(c if isinstance(c, str) else "\n" if c.name == "br" else _plain(c) for c in element.children)
+def _plain(element: Element) -> Generator:
+    parts = []
+    for child in element.children:
+        parts.append(child if isinstance(child, str) else "\n" if child.name == "br" else (yield _plain(child)))
+    return "".join(parts)
 
 
 def _rows(element: Element) -> Iterator[Element]:
@@ -224,15 +245,18 @@ def _rows(element: Element) -> Iterator[Element]:
                 yield child
 
 
-def _table(table: Element) -> list[str]:
+def _table(table: Element) -> Generator:
     """One line per row with cells in aligned columns; captions and stray content stand on their own lines."""
     rows: list[list[str] | str] = []
     for row in _rows(table):
         if row.name == "tr":
             cells = [c for c in row.children if isinstance(c, Element)]
-            rows.append([" ".join(line for line in _lines(cell) if line) for cell in cells])
+            texts = []
+            for cell in cells:
+                texts.append(" ".join(line for line in (yield _lines(cell)) if line))
+            rows.append(texts)
         else:
-            rows += [line for line in _lines(row) if line]
+            rows += [line for line in (yield _lines(row)) if line]
     widths: list[int] = []
     for row in rows:
         if isinstance(row, list) and len(row) > 1:
@@ -250,7 +274,7 @@ def _table(table: Element) -> list[str]:
 
 def visible_text(html: str | None) -> str:
     """The text that a reader of the page sees; empty for null, empty or wholly hidden pages."""
-    return "\n".join(_lines(build_tree(html))) if html else ""
+    return "\n".join(_finished(_lines(build_tree(html)))) if html else ""
 
 
 def render_pages(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:

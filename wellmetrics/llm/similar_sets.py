@@ -10,6 +10,7 @@ whole sets compared, exactly.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,26 +30,41 @@ MISS = 1e-7
 SETS_PER_CELL = 512
 SHARED_SETS = 32
 
+_BLANK = re.compile(rb"[\t-\r ]")
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A hash for each word; words are separated by blanks, tabs and line breaks."""
-    parts = []
-    while text:
-        cut = min(len(text), LONGEST)
+    parts, start = [], 0
+    while start < len(text):
+        cut = min(len(text), start + LONGEST)
         if cut < len(text) and not (text[cut - 1 : cut].isspace() or text[cut : cut + 1].isspace()):
-            # Cut before the last word begun. A word longer than this is cut at the same places wherever it stands.
-            cut = cut - len(text[:cut].rsplit(None, 1)[-1]) or cut
-        data = np.frombuffer(text[:cut], np.uint8)
-        inside = np.concatenate([[False], ~_SPACE[data], [False]])
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        parts.append(RangeHash(data).ranges(edges[::2], edges[1::2]))
-        text = text[cut:]
+            # Cut before the last word begun.
+            cut -= len(text[start:cut].rsplit(None, 1)[-1])
+        if cut == start:
+            blank = _BLANK.search(text, start)
+            cut = blank.start() if blank else len(text)
+            parts.append(long_word_hash(text[start:cut]))
+        else:
+            data = np.frombuffer(text, np.uint8, cut - start, start)
+            inside = np.concatenate([[False], ~_SPACE[data], [False]])
+            edges = np.flatnonzero(inside[1:] != inside[:-1])
+            parts.append(RangeHash(data).ranges(edges[::2], edges[1::2]))
+        start = cut
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 
+def long_word_hash(word: bytes) -> np.ndarray:
+    """One hash for a word too long to be hashed at once, from those of its pieces."""
+    total = np.full(1, np.uint64(len(word)))
+    for start in range(0, len(word), LONGEST):
+        data = np.frombuffer(word, np.uint8, min(LONGEST, len(word) - start), start)
+        total = mixed(total * np.uint64(0xD6E8FEB86659FD93) + RangeHash(data).ranges(np.array([0]), np.array([len(data)])))
+    return total
+
+
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` words, A-Z lower-cased.
 
