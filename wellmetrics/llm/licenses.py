@@ -7,6 +7,7 @@ are matched with edits allowed.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -82,23 +83,31 @@ class NoticeFinder:
                     elif near:
                         around.append((max(start - slack - 1, 0), start + size + slack + 1))
                     at = line.find(seed, at + 1)
-            spans = {(start, start + size): 0 for start in exact}
+            spans = [(start, start + size, 0) for start in sorted(exact)]
             for low, high in sorted(around):
                 hit = near.search(line, low, min(high, len(line)))
-                if hit and not any(a < hit.end() and hit.start() < b for a, b in spans):
+                # Spans are in order and none is longer than this, so only the last ones before the hit's end can overlap it.
+                at = bisect_left(spans, (hit.end(),)) if hit else 0
+                if hit and not any(hit.start() < end for _, end, _ in spans[max(at - size - slack, 0) : at]):
                     inside = hit.group().split()
                     if all(word.encode() in inside for word in notice.required):
-                        spans[hit.span()] = sum(hit.fuzzy_counts)
+                        spans.insert(at, (*hit.span(), sum(hit.fuzzy_counts)))
+            counted = passed = 0
+            words_before = []
+            for start, _, _ in spans:
+                passed += line.count(b" ", counted, start)
+                counted = start
+                words_before.append(passed)
             found += [
                 {
                     "label": notice.label,
                     "phrase": notice.phrase,
-                    "first_word": line.count(b" ", 0, start) - 1,
+                    "first_word": before - 1,
                     "text": line[start:end].decode("utf-8", "replace"),
                     "edits": edits,
                     "similarity": 1 - edits / size,
                 }
-                for (start, end), edits in spans.items()
+                for (start, end, edits), before in zip(spans, words_before, strict=True)
             ]
         return len(words), sorted(found, key=lambda m: (m["first_word"], m["label"]))
 
