@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wellmetrics.operators import current
 from wellmetrics.plans.ingest import apply_uploads
+from wellmetrics.sources.versioned import VersionedTable
 from wellmetrics.streaming import readings as stream_jobs
 
 SCHEMA = (
@@ -65,7 +66,7 @@ def test_replayed_micro_batch_is_skipped(spark):
     merge(spark.createDataFrame(first, SCHEMA), 0)
     merge(spark.createDataFrame(second, SCHEMA), 1)
     merge(spark.createDataFrame(second, SCHEMA), 1)
-    table = stream_jobs.VersionedTable(spark, root)
+    table = VersionedTable(spark, root)
     assert sorted(table.commits()) == [0, 1]
     want = current.latest_rows(spark.createDataFrame(first + second, SCHEMA), ["reading_id"], ["recorded_at", "oil_bbl"])
     assert table.read().exceptAll(want).count() == 0 and want.exceptAll(table.read()).count() == 0
@@ -102,3 +103,32 @@ def test_monthly_rebuilds_after_stop_between_its_two_writes(spark):
     got = {(r["field"], r["month"]): (r["readings"], r["oil_count"], r["oil_sum"])
            for r in stream_jobs.current_table(spark, monthly_root).collect()}
     assert got == _expected_monthly(spark, first + second)
+
+
+def test_uploads_stopped_between_files_of_a_day(spark):
+    day = dt.datetime(2020, 1, 1)
+    rows = [(j, f, j, day + dt.timedelta(days=f), 100.0 * f + j) for f in range(6) for j in (1, 2 + f, 3_000_000 + f)]
+    table = spark.createDataFrame(rows, "job_id long, file_id long, source_row int, loaded_at timestamp_ntz, cost_usd double")
+    files = spark.createDataFrame([(f, day) for f in range(6)], "file_id long, uploaded_at timestamp_ntz")
+    root = os.path.join(tempfile.mkdtemp(prefix="upsert-test-"), "jobs")
+    apply_uploads(spark, table, files.where("file_id < 3"), root, 2)
+    target = VersionedTable(spark, root)
+    assert [c[2] for c in target.commits().values()] == [[0, 1], [2]]
+    found = apply_uploads(spark, table, files, root, 2)
+    assert [c[2] for c in target.commits().values()] == [[0, 1], [2], [3, 4], [5]]
+    want = current.latest_rows(table, ["job_id"], ["loaded_at", "file_id", "source_row"])
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_merges_leave_other_parts_alone(spark):
+    schema = "id long, version int, note string"
+    table = VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="parts-test-"), "t"))
+    assert table.read() is None
+    table.merge(0, spark.createDataFrame([(1, 1, "a"), (15, 1, "b"), (-3, 1, "c")], schema), "id", ["version"], width=10)
+    before = table.folders()
+    table.merge(1, spark.createDataFrame([(15, 0, "older"), (16, 1, "new"), (16, 1, "new")], schema), "id", ["version"], width=10)
+    table.merge(2, spark.createDataFrame([], schema), "id", ["version"], width=10)
+    after = table.folders()
+    assert {p for p in before if before[p] == after[p]} == {-1, 0} and before[1] != after[1]
+    assert {tuple(r) for r in table.read().collect()} == {(1, 1, "a"), (15, 1, "b"), (-3, 1, "c"), (16, 1, "new")}
+    assert table.read(before=1).count() == 3 and table.committed(2)

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,8 +12,10 @@ from wellmetrics.plans.sqltext import latest_first
 from wellmetrics.plans.tables import CANONICAL_TO_JOB_COLUMN, JOB_COLUMNS, jobs, table
 from wellmetrics.sources import loader, sink
 from wellmetrics.sources.storage import new_folder
+from wellmetrics.sources.versioned import VersionedTable
 
 JOB_ORDER = ("loaded_at", "file_id", "source_row")
+FILES_PER_MERGE = 100
 
 
 def load_job_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,48 +91,23 @@ SELECT job_id, file_id, source_row, reason IS NULL AS valid, reason FROM (
 """
 
 
-def upload_batches(files: DataFrame) -> list[int]:
-    """Upload years present, oldest first: the merge batches (bounded by the years covered)."""
-    return [r[0] for r in files.select(F.year("uploaded_at").alias("y")).distinct().orderBy("y").collect()]
-
-
-def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """Batches already merged under ``root``, read from its commit log (empty when none)."""
-    try:
-        rows = spark.read.parquet(os.path.join(root, "_commits")).collect()
-    except AnalysisException:
-        return {}
-    return {r["batch"]: r["path"] for r in rows}
-
-
-def apply_uploads(spark: SparkSession, rows: DataFrame, files: DataFrame, root: str) -> DataFrame:
-    """Merge uploaded files into the current job table under ``root``, a batch of files per
-    upload year in upload order. Each merged version is written to its own folder and then
-    recorded in a commit log, so a restart resumes after the last committed batch; merging a
-    batch again leaves the table as it was."""
-    batches = upload_batches(files)
-    done = committed_batches(spark, root)
-    tagged = rows.join(files.select("file_id", F.year("uploaded_at").alias("_batch")), "file_id")
-    current_path = None
-    for b in batches:
-        if b in done:
-            current_path = done[b]
-            continue
-        # A fresh folder per attempt: a batch replayed after a stop never overwrites anything.
-        path = os.path.join(root, f"version={b}-{uuid.uuid4().hex}")
-        updates = tagged.where(F.col("_batch") == b).drop("_batch").select(*rows.columns)
-        if current_path is None:
-            merged = current.latest_rows(updates, ["job_id"], JOB_ORDER)
-        else:
-            merged = current.merge_latest(spark.read.parquet(current_path), updates, ["job_id"], JOB_ORDER)
-        merged.write.parquet(path)
-        spark.range(1).select(F.lit(b).cast("int").alias("batch"), F.lit(path).alias("path")).write.mode(
-            "append"
-        ).parquet(os.path.join(root, "_commits"))
-        current_path = path
-    if current_path is None:
-        return rows.limit(0)
-    return spark.read.parquet(current_path)
+def apply_uploads(spark: SparkSession, rows: DataFrame, files: DataFrame, root: str, files_per_merge: int = FILES_PER_MERGE) -> DataFrame:
+    """Merges uploaded files into the current job table under ``root``, in upload order, and returns the table.
+
+    Files that wait are merged up to ``files_per_merge`` at a time, but recorded one by one: a later call, after a stop or with new uploads,
+    goes on with the first file that is not yet in the table, and merges none twice. Only parts of the table that hold jobs of these files are
+    rewritten. Which version of a job is kept depends on the versions alone, not on how files are put together.
+    """
+    target = VersionedTable(spark, root)
+    done = target.sources()
+    # One id per file, as in the list of the uploads.
+    order = [r["file_id"] for r in files.orderBy("uploaded_at", "file_id").select("file_id").collect() if r["file_id"] not in done]
+    first = max(target.commits(), default=-1) + 1
+    for i in range(0, len(order), files_per_merge):
+        chosen = order[i : i + files_per_merge]
+        target.merge(first + i // files_per_merge, rows.where(F.col("file_id").isin(chosen)), "job_id", JOB_ORDER, chosen)
+    current_jobs = target.read()
+    return rows.limit(0) if current_jobs is None else current_jobs.select(*rows.columns)
 
 
 def upsert_job_table(spark: SparkSession, data_dir: str) -> DataFrame:
