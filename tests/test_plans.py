@@ -1,5 +1,5 @@
 """Physical plans of the named jobs: predicates and column pruning reach the Parquet scan, no
-job builds a cross product, and Python runs only where it must (header similarity)."""
+job builds a cross product, and Python runs only where it must (header similarity, correlations of a whole table)."""
 
 from __future__ import annotations
 
@@ -16,7 +16,11 @@ WRITING_JOBS = {
     "dedupe_well_readings", "upsert_job_table", "validate_and_quarantine_jobs", "export_kpi_results",
     "load_job_dataset", "kpi_threshold_alerts",
 }
-PYTHON_ALLOWED = {"match_header_names", "standardize_file_headers", "list_file_kpis"}
+PYTHON_ALLOWED = {
+    "match_header_names", "standardize_file_headers", "list_file_kpis",
+    "correlation_matrix", "correlation_pairs", "strong_correlations", "top_correlations", "profile_dataset", "profile_mentions",
+    "run_service_line_kpis",
+}
 
 
 def _jobs():
@@ -59,3 +63,9 @@ def test_kpi_aggregates_partially_before_the_shuffle(spark, sf0001):
 
     text = _plan(stimulation.cost_per_lease(spark, sf0001))
     assert text.count("HashAggregate") >= 2 and "Exchange hashpartitioning(lease" in text
+
+
+def test_correlations_take_no_row_per_pair(spark, sf0001):
+    from wellmetrics.plans import statistics
+
+    assert "Generate explode" not in _plan(statistics.strong_correlations(spark, sf0001))

@@ -33,12 +33,24 @@ def test_dataset_report_ties_values_to_counts(small_jobs):
 
 
 def test_mentions_report(small_jobs):
-    got = _rows(profiling.profile_mentions(small_jobs, "cost usd and qo_after by lease"))
+    got = _rows(profiling.profile_mentions(small_jobs, "¿Qué RELACIÓN hay entre cost usd y qo_after? Agrupar por lease"))
     assert got["numeric_summary", "cost_usd", "max"] == (60.0, None)
     assert got["correlations", "cost_usd ~ qo_after", "abs_r"][0] == pytest.approx(1.0)
     assert got["group_overview", "A", "cost_usd_sum"] == (30.0, None)
 
 
+@pytest.mark.parametrize("question, reports", [
+    ("cost_usd and qo_after by lease", set()),
+    ("correlation of cost_usd and qo_after", {"correlations"}),
+    ("correlación de cost_usd", set()),
+    ("cost_usd, group by lease", {"group_overview"}),
+    ("relacion de cost_usd y qo_after por grupo de lease", {"correlations", "group_overview"}),
+])
+def test_questions_get_what_they_ask_for(small_jobs, question, reports):
+    found = {key[0] for key in _rows(profiling.profile_mentions(small_jobs, question))}
+    assert found & {"correlations", "group_overview"} == reports and "numeric_summary" in found
+
+
 def test_topic_report_understands_aliases(spark, sf0001, small_jobs):
     dictionary = job_dictionary(spark, sf0001)
     question = "¿Cuál es el costo por activo?"

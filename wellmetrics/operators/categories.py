@@ -6,19 +6,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellmetrics.functions import col
 from wellmetrics.operators.common import (
     COLUMN,
+    HEAD,
     VALUE,
     rank_within,
     ranked_within,
     require_columns,
+    sent_along,
     string_columns,
+    text_digest,
     text_long_form,
 )
+from wellmetrics.sources.storage import saved
 
 
 def _value_counts(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -57,10 +61,25 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 
 def top_categories(df: DataFrame, cols: Sequence[str] | None = None, k: int = 10) -> DataFrame:
     """The ``k`` most frequent values of each text column: ``(column_name, rank, value, count)``,
-    ties by value in code-point order."""
+    ties by value in code-point order.
+
+    Long texts are counted by their beginning and a digest; only those that may be among the first ``k`` are then
+    fetched whole.
+    """
     cols = list(cols) if cols is not None else string_columns(df)
-    counts = _value_counts(df, cols)
-    top = rank_within(counts, [COLUMN], [F.col("count").desc(), F.col(VALUE)])
+    long = text_long_form(df, cols).where(F.col(VALUE).isNotNull())
+    keyed = long.select(COLUMN, VALUE, F.substring(VALUE, 1, HEAD).alias("_head"), text_digest(F.col(VALUE)).alias("_digest"))
+    counts = keyed.groupBy(COLUMN, "_head", "_digest").agg(F.count(F.lit(1)).alias("count"))
+    # Texts that begin alike are told apart only once they are whole, so all of them stay in until then.
+    order = [F.col("count").desc(), F.col("_head")]
+    leading = counts.withColumn("_place", F.rank().over(Window.partitionBy(COLUMN).orderBy(*order))).where(F.col("_place") <= k)
+    leading = saved(leading.drop("_place"))
+    wanted = sent_along(leading.where("_digest is not null"))
+    fetched = keyed.where("_digest is not null").join(wanted, [COLUMN, "_head", "_digest"])
+    # Copies of a text collapse on each partition.
+    fetched = fetched.groupBy(COLUMN, "_head", "_digest", "count").agg(F.min(VALUE).alias(VALUE)).select(COLUMN, VALUE, "count")
+    short = leading.where("_digest is null").select(COLUMN, F.col("_head").alias(VALUE), "count")
+    top = rank_within(short.unionByName(fetched), [COLUMN], [F.col("count").desc(), F.col(VALUE)])
     return top.where(F.col("rank") <= k).select(
         COLUMN, F.col("rank").cast("int").alias("rank"), VALUE, "count"
     )

@@ -14,6 +14,7 @@ from wellmetrics.sources.storage import saved
 
 COLUMN = "column_name"
 VALUE = "value"
+HEAD = 64
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -78,6 +79,16 @@ def text_long_form(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -
     return wide.unpivot(list(by), list(cols), COLUMN, VALUE)
 
 
+def text_digest(text: Column) -> Column:
+    """A digest of texts longer than ``HEAD`` characters, which stand for themselves otherwise (null)."""
+    return F.when(F.length(text) > HEAD, F.sha2(text.cast("binary"), 256))
+
+
+def sent_along(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """A saved table marked for broadcast if it has at most ``most_rows`` rows; else as it is, for a shuffled join."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
 def positions(df: DataFrame, order_by: Sequence[Column], name: str = "position") -> DataFrame:
     """Add the 0-based position of every row in ``order_by`` order without a single-partition
     window: rows are range-partitioned and sorted, each partition numbers its rows, and a small
@@ -150,20 +161,33 @@ def distributed_quantiles(
     values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
     """Exact quantiles per group (linear interpolation) without holding a group in one task.
+    Output: ``(*keys, *names)``, one row per group with a value."""
+    return quantiles_of(weighted_values(values, keys, value), keys, value, probs, names)
+
+
+def weighted_values(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The distinct values of each group with the rows that hold them, as ``_w``, in order.
 
-    Repeated values are first collapsed to ``(value, weight)`` on each partition. The distinct
-    values are range-partitioned by ``(*keys, value)``, so even a group holding a third of all
-    rows spreads over many tasks; running weights inside each partition plus the totals of the
-    partitions before it give every value its rank interval; the values at the needed ranks are
-    then picked by an ordinary aggregate. Output: ``(*keys, *names)``, one row per group with a
-    value.
+    Repeated values are collapsed on each partition. The distinct values are range-partitioned by
+    ``(*keys, value)``, so even a group holding a third of all rows spreads over many tasks. They are
+    saved, for ``quantiles_of`` and whatever else can be told from them.
     """
     keys = list(keys)
     v = F.col(value)
     weights = values.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
     ranged = weights.repartitionByRange(*[F.col(k) for k in keys], v).withColumn("_part", F.spark_partition_id())
     inner = Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = saved(ranged.withColumn("_run", F.sum("_w").over(inner)))
+    return saved(ranged.withColumn("_run", F.sum("_w").over(inner)))
+
+
+def quantiles_of(
+    ranged: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]
+) -> DataFrame:
+    """Quantiles per group from its ``weighted_values``: running weights inside each partition plus the totals
+    of the partitions before it give every value its rank interval; the values at the needed ranks are
+    then picked by an ordinary aggregate."""
+    keys = list(keys)
+    v = F.col(value)
     parts = ranged.groupBy("_part", *keys).agg(F.sum("_w").alias("_pw"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)

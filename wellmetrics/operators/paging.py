@@ -1,7 +1,7 @@
 """Previews and pages of rows in an explicit order, made safe for JSON display.
 
-A page is a top-k: Spark keeps ``offset + limit`` rows per partition before the final merge, so
-no task sorts the whole table.
+A page near the start is a top-k: Spark keeps ``offset + limit`` rows per partition before the final merge. For one further on, the
+range of keys that it covers is found first, so it needs no more memory than the first page.
 """
 
 from __future__ import annotations
@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellmetrics.functions import col, finite
+from wellmetrics.operators.common import positions
+from wellmetrics.sources.storage import saved
+
+#: Pages that end after this row are found by the range of their keys.
+DEEP = 100_000
 
 
 def iso_text(ts: Column) -> Column:
@@ -55,6 +60,23 @@ def _ordered_slice(df: DataFrame, order_by: Sequence[str], offset: int, limit: i
     return sliced.withColumn("row_number", F.row_number().over(w) + F.lit(offset))
 
 
+def _deep_slice(df: DataFrame, order_by: Sequence[str], offset: int, limit: int) -> DataFrame:
+    """``_ordered_slice`` for a page far from the start: the order columns alone are put in order, in ranges, to find the first and last
+    key of the page; only rows between these are then sorted. No task holds the rows before the page."""
+    keys = [col(o) for o in order_by]
+    placed = positions(df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)]), [F.col(f"_k{i}") for i in range(len(keys))], "_at")
+    placed = placed.select(F.struct(*[F.col(f"_k{i}") for i in range(len(keys))]).alias("_key"), "_at")
+    bounds = saved(placed.where((F.col("_at") >= offset) & (F.col("_at") < offset + limit)).agg(F.min("_key").alias("low"), F.max("_key").alias("high")))
+    low, high = bounds.select("low").scalar(), bounds.select("high").scalar()
+    # Rows with the page's first key may begin on an earlier page.
+    start = placed.where(F.col("_key") == low).agg(F.min("_at")).first()[0]
+    if start is None:
+        return _ordered_slice(df.limit(0), order_by, 0, limit)
+    key = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
+    page = _ordered_slice(df.where((key >= low) & (key <= high)), order_by, offset - start, limit)
+    return page.withColumn("row_number", F.col("row_number") + F.lit(start))
+
+
 def preview(df: DataFrame, order_by: Sequence[str], limit: int = 100) -> DataFrame:
     """The first ``limit`` rows in order, numbered from 1, made JSON-safe."""
     first = _ordered_slice(df, order_by, 0, limit)
@@ -71,7 +93,7 @@ def paginate(df: DataFrame, order_by: Sequence[str], offset: int = 0, limit: int
     if limit <= 0:
         page = df.limit(0).withColumn("row_number", F.lit(0).cast("bigint"))
     else:
-        page = _ordered_slice(df, order_by, offset, limit)
+        page = (_deep_slice if offset + limit > DEEP else _ordered_slice)(df, order_by, offset, limit)
     return page.select(
         F.col("row_number").cast("bigint").alias("row_number"),
         *[col(c) for c in df.columns],

@@ -16,6 +16,7 @@ from wellmetrics.operators.common import (
     COLUMN,
     numeric_columns,
     string_columns,
+    text_digest,
     timestamp_columns,
 )
 from wellmetrics.operators.roles import DictionaryColumn, known_as, plain
@@ -47,9 +48,12 @@ def filter_class(data_type: T.DataType) -> str:
 
 def _present_text(c: Column, data_type: T.DataType) -> Column:
     """A present value as text for exact distinct counting: NaN is missing and -0.0 counts as
-    0.0, as in SQL comparisons; Java's shortest double text is unique per value."""
+    0.0, as in SQL comparisons; Java's shortest double text is unique per value. A long text is replaced by a
+    digest, which is longer than any text that is left as it is."""
     if is_floating(data_type):
         c = F.when(~F.isnan(c), F.when(c == 0, F.lit(0.0)).otherwise(c))
+    if isinstance(data_type, T.StringType):
+        c = F.coalesce(F.concat(F.lit("#"), text_digest(c)), c)
     return c.cast("string")
 
 
@@ -227,11 +231,21 @@ def mentioned_columns(df: DataFrame, question: str) -> list[str]:
     return found
 
 
+# Words by which a question asks how columns go together, and for figures by group, without accents.
+CORRELATION_WORDS = ("correlacion", "relacion", "correlation")
+GROUP_WORDS = ("agrupar", "grupo", "groupby", "group by")
+
+
+def asks_for(question: str, words: Sequence[str]) -> bool:
+    """Whether one of the words occurs in the question, whatever its case and accents."""
+    return any(word in plain(question) for word in words)
+
+
 def profile_mentions(df: DataFrame, question: str) -> DataFrame:
     """Profile the columns a question names: numeric ones get a summary and null share, text
-    ones their top ten values and distinct count, dates their span. A question that names several
-    numeric columns also gets their absolute correlations; one that names text columns too gets a
-    group overview of the numeric columns by the first of them."""
+    ones their top ten values and distinct count, dates their span. A question that asks for
+    correlations also gets those of its numeric columns, as absolute values; one that asks for groups gets
+    an overview of the first two numeric columns by the first text column it names."""
     cols = mentioned_columns(df, question)
     if not cols:
         raise ValueError("the question names no column of the table")
@@ -252,10 +266,10 @@ def profile_mentions(df: DataFrame, question: str) -> DataFrame:
         d = profile_dates(df, dates)
         parts.append(_report("dates", d, F.col(COLUMN), {"span_days": F.col("span_days")},
                              {"earliest": F.col("earliest"), "latest": F.col("latest")}))
-    if len(nums) >= 2:
+    if len(nums) >= 2 and asks_for(question, CORRELATION_WORDS):
         m = correlation.correlation_matrix(df, nums, fill=None, absolute=True)
         parts.append(_report("correlations", m, F.concat_ws(" ~ ", "column_x", "column_y"), {"abs_r": F.col("r")}))
-    if texts and nums:
+    if texts and nums and asks_for(question, GROUP_WORDS):
         g = stats.group_overview(df, texts[0], nums[:2], 10)
         numbers = {c: F.col(c) for c in g.columns if c != texts[0]}
         parts.append(_report("group_overview", g, F.col(texts[0]).cast("string"), numbers))

@@ -1,8 +1,8 @@
 """Descriptive statistics over the long form ``(*by, column_name, value)``.
 
 Every operator here is one or two aggregation passes: a partial aggregate on each partition,
-one shuffle keyed by ``(*by, column_name)``, and, for outliers, a second pass joined to the
-per-column fences.
+one shuffle keyed by ``(*by, column_name)``, and, for outliers, a look at the distinct values
+that the quartiles were found in.
 """
 
 from __future__ import annotations
@@ -20,8 +20,11 @@ from wellmetrics.operators.common import (
     grouped_stats,
     long_form,
     numeric_columns,
+    quantiles_of,
     require_columns,
+    weighted_values,
 )
+from wellmetrics.sources.storage import saved
 
 def _v():
     return F.col(VALUE)
@@ -73,24 +76,18 @@ def grouped_summary(
     by = list(by)
     require_columns(df, list(cols) + by)
     long = long_form(_drop_null_keys(df, by), cols, by)
-    stats = grouped_stats(
-        long, [*by, COLUMN], [*_basic_aggs(), F.count(F.lit(1)).alias("rows")], VALUE, QUARTILES, QUARTILE_NAMES
-    ).withColumns(
-        {
-            "_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
-            "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),
-        }
-    )
-    fences = stats.select(*by, COLUMN, "_lo", "_hi")
-    if not by:
-        # One row per chosen column: a size known before the job runs.
-        fences = F.broadcast(fences)
-    # Null-safe keys: the null-key rows were removed above, so plain equality joins suffice.
-    flagged = long.where(_v().isNotNull()).join(fences, [*by, COLUMN]).where(
-        (_v() < F.col("_lo")) | (_v() > F.col("_hi"))
-    )
+    keys = [*by, COLUMN]
+    weighted = weighted_values(long, keys, VALUE)
+    stats = long.groupBy(*keys).agg(*_basic_aggs(), F.count(F.lit(1)).alias("rows"))
+    # Few rows beside the table's: the quartiles of every group and column.
+    quartiles = saved(quantiles_of(weighted, keys, VALUE, QUARTILES, QUARTILE_NAMES))
+    stats = stats.join(quartiles, keys, "left")
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    fences = quartiles.select(*keys, (F.col("q1") - reach).alias("_lo"), (F.col("q3") + reach).alias("_hi"))
+    # Outliers are found among the distinct values of a group, not among its rows.
+    flagged = weighted.join(fences, keys).where((_v() < F.col("_lo")) | (_v() > F.col("_hi")))
     outliers = flagged.groupBy(*by, COLUMN).agg(
-        F.count(F.lit(1)).alias("outliers"),
+        F.sum("_w").alias("outliers"),
         F.min(_v()).alias("outlier_min"),
         F.max(_v()).alias("outlier_max"),
     )
