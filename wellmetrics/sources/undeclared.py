@@ -49,16 +49,20 @@ def narrowest_type(fitting: Column) -> Column:
     return found.otherwise("string")
 
 
-def column_names(header: Column) -> Column:
-    """The cells of a header line as names: an empty one becomes ``Unnamed: <position>``, a repeated one gets ``.1``, ``.2`` and so on."""
-    cells = F.transform(F.split(F.regexp_replace(header, "\\A\ufeff|\r\\z", ""), _CELL_END), lambda c: F.regexp_replace(c, r'\A"|"\z', ""))
-    named = F.transform(cells, lambda c, i: F.when(c == "", F.concat(F.lit("Unnamed: "), i)).otherwise(F.replace(c, F.lit('""'), F.lit('"'))))
+def header_cells(header: Column) -> Column:
+    """The cells of a header line, without the quotes around them."""
+    cells = F.split(F.regexp_replace(header, "\\A\ufeff|\r\\z", ""), _CELL_END)
+    return F.transform(cells, lambda c: F.replace(F.regexp_replace(c, r'\A"|"\z', ""), F.lit('""'), F.lit('"')))
 
-    def numbered(c: Column, i: Column) -> Column:
-        earlier = F.size(F.filter(F.slice(named, 1, i), lambda other: other == c))
-        return F.when(earlier == 0, c).otherwise(F.concat(c, F.lit("."), earlier))
 
-    return F.transform(named, numbered)
+def column_names(cells: str) -> Column:
+    """Header cells as names: an empty one becomes ``Unnamed: <position>``, a repeated one gets ``.1``, ``.2`` and so on."""
+
+    def named(c: Column, i: Column) -> Column:
+        earlier = F.size(F.filter(F.slice(cells, 1, i), lambda other: other == c))
+        return F.when(c == "", F.concat(F.lit("Unnamed: "), i)).when(earlier == 0, c).otherwise(F.concat(c, F.lit("."), earlier))
+
+    return F.transform(cells, named)
 
 
 class UndeclaredSheets:
@@ -75,10 +79,10 @@ class UndeclaredSheets:
         lines = lines.select(F.col("_metadata.file_path").alias("file"), "value", place, (quotes % 2).alias("odd_quotes"))
         found = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"), F.max("odd_quotes").alias("odd_quotes"))
         # One row per file, as in Spark's own list of the files it is to read.
-        named = found.select("file", column_names(F.col("header")).alias("names"), (F.col("odd_quotes") > 0).alias("broken"))
-        self.files = saved(named)
+        cells = found.select("file", header_cells(F.col("header")).alias("cells"), (F.col("odd_quotes") > 0).alias("broken"))
+        self.files = saved(saved(cells).select("file", column_names("cells").alias("names"), "broken"))
         paths = {broken: [] for broken in (False, True)}
-        for row in self.files.select("file", "broken").toLocalIterator():
+        for row in self.files.select("file", "broken").collect():
             paths[row["broken"]].append(row["file"])
         self.width = self.files.agg(F.max(F.size("names"))).first()[0] or 0
         self.spark, self.paths = spark, paths
@@ -101,10 +105,18 @@ class UndeclaredSheets:
         ``type_in_file`` is the first of bigint, double, timestamp and string that all the file's cells fit, ``common_type`` the same over
         all files with a column of this name, ``missing`` the file's cells without a value.
         """
-        cells = [F.col(f"c{i}") for i in range(self.width)]
-        empty = F.array().cast("array<struct<fitting:int,missing:bigint>>")
-        found = [F.struct(F.bit_and(fitting_types(c)).alias("fitting"), F.count_if(is_missing(c)).alias("missing")) for c in cells]
-        by_file = self.cells().groupBy("file").agg(F.array(*found).alias("found") if found else empty.alias("found"))
+        if not self.width:
+            names = "file string, column_name string, position int, type_in_file string, common_type string, missing bigint"
+            return self.spark.createDataFrame([], names)
+        places = range(self.width)
+        # The cells are looked at before they are summed up: as one step it would be too large for Spark to compile.
+        fitting = [fitting_types(F.col(f"c{i}")).alias(f"fitting{i}") for i in places]
+        missing = [is_missing(F.col(f"c{i}")).alias(f"missing{i}") for i in places]
+        described = self.cells().select("file", *fitting, *missing)
+        sums = [F.bit_and(f"fitting{i}").alias(f"fitting{i}") for i in places]
+        by_file = described.groupBy("file").agg(*sums, *[F.count_if(f"missing{i}").alias(f"missing{i}") for i in places])
+        found = F.array(*[F.struct(F.col(f"fitting{i}").alias("fitting"), F.col(f"missing{i}").alias("missing")) for i in places])
+        by_file = by_file.select("file", found.alias("found"))
         columns = self.files.join(by_file, "file", "left").select("file", "found", F.posexplode("names").alias("position", "column_name"))
         figures = F.get("found", F.col("position"))
         columns = columns.select(
@@ -114,6 +126,8 @@ class UndeclaredSheets:
             F.coalesce(figures["fitting"], F.lit(ANY_TYPE)).alias("fitting"),
             F.coalesce(figures["missing"], F.lit(0)).alias("missing"),
         )
+        # One row per file and column, used twice.
+        columns = saved(columns)
         common = columns.groupBy("column_name").agg(narrowest_type(F.bit_and("fitting")).alias("common_type"))
         in_file = narrowest_type(F.col("fitting")).alias("type_in_file")
         return columns.join(common, "column_name").select("file", "column_name", "position", in_file, "common_type", "missing")
