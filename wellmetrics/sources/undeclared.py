@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wellmetrics.functions import col
 from wellmetrics.sources.files import MISSING_TOKENS
 from wellmetrics.sources.storage import saved
 
