@@ -14,7 +14,7 @@ import wellmetrics.plans as plans
 # Jobs that write tables while they are built; their plans are covered by the other tests.
 WRITING_JOBS = {
     "dedupe_well_readings", "upsert_job_table", "validate_and_quarantine_jobs", "export_kpi_results",
-    "load_job_dataset", "kpi_threshold_alerts",
+    "load_job_dataset", "kpi_threshold_alerts", "lease_performance_mart", "predict_job_oil_rate",
 }
 PYTHON_ALLOWED = {
     "match_header_names", "standardize_file_headers", "list_file_kpis",

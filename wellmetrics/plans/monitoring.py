@@ -1,4 +1,4 @@
-"""Looking ahead and keeping watch: production forecasts and KPI alerts."""
+"""Looking ahead and keeping watch: production forecasts, expected treatment results, KPI alerts and abnormal readings."""
 
 from __future__ import annotations
 
@@ -10,14 +10,26 @@ from pyspark.sql import functions as F
 from wellmetrics.functions import month_label
 from wellmetrics.operators import cleaning, formulas
 from wellmetrics.operators.alerts import with_alerts
+from wellmetrics.operators.anomalies import outside_own_past
+from wellmetrics.operators.common import clean_value
+from wellmetrics.operators.current import latest_rows
 from wellmetrics.operators.forecasts import forecast_with_backtest
+from wellmetrics.operators.outcomes import learn_outcomes, predict_outcomes
 from wellmetrics.plans.formulas import stored_kpis
-from wellmetrics.plans.production import current_readings
+from wellmetrics.plans.production import _CURRENT_READINGS_SQL, current_readings
 from wellmetrics.plans.tables import jobs, readings, runs, table
 from wellmetrics.sources.storage import new_folder
 
 LAST_KNOWN_YEAR = 2024
 THRESHOLDS = ("optimal_low", "optimal_high", "warning_below", "warning_above")
+WATCHED_MEASURES = ("oil_bbl", "water_cut_pct", "gas_oil_ratio", "pressure_psi", "temperature_f", "api_gravity")
+PREDICTED_FROM = "2023-01-01 00:00:00"
+# What is planned or measured before a treatment.
+PLANNED_MEASURES = (
+    "solvent_m3", "acid_m3", "divergent_m3", "inhibitor_m3", "neutralizer_m3", "linear_gel_m3", "treated_water_m3", "brine_m3",
+    "water_m3", "liquid_displacement_m3", "nitrogen_displacement_m3", "top_depth", "base_depth", "ptp_before", "pwf_before",
+)
+PLANNED_LABELS = ("region", "field", "well_category", "intervention_type", "company", "formation")
 
 
 def forecast_field_oil_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +109,38 @@ p AS (SELECT *, last_value(status IGNORE NULLS) OVER (PARTITION BY kpi_id, field
                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_status FROM s)
 SELECT *, coalesce(status = 'warning', false) AND coalesce(previous_status <> 'warning', true) AS alert FROM p
 """
+
+
+def flag_abnormal_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far outside what their own well showed in the year before, to catch faulty sensors and sudden changes."""
+    cur = current_readings(readings(spark, data_dir).drop("operator", "source"))
+    return outside_own_past(cur, WATCHED_MEASURES)
+
+
+_PAST = "PARTITION BY well_id, measure ORDER BY day RANGE BETWEEN 365 PRECEDING AND 1 PRECEDING"
+
+FLAG_ABNORMAL_READINGS_SQL = f"""
+WITH m AS (SELECT reading_id, well_id, reading_date, datediff('day', DATE '1970-01-01', CAST(reading_date AS DATE)) AS day,
+                  unnest([{", ".join(f"{{'measure': '{m}', 'value': {m}}}" for m in WATCHED_MEASURES)}], recursive := true)
+           FROM ({_CURRENT_READINGS_SQL})),
+q AS (SELECT *, count(*) OVER ({_PAST}) AS earlier, quantile_cont(value, 0.25) OVER ({_PAST}) AS q1, quantile_cont(value, 0.75) OVER ({_PAST}) AS q3
+      FROM m WHERE isfinite(value)),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q WHERE earlier >= 10)
+SELECT reading_id, measure, well_id, reading_date, value, earlier, lower, upper FROM f
+WHERE value < lower - 0.000001 OR value > upper + 0.000001
+"""
+
+
+def predict_job_oil_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The oil rate expected after each treatment since 2023, learned from earlier ones, to choose the wells worth treating.
+
+    The model is kept as ``job_outcome_model-...`` in the shared folder.
+    """
+    cur = latest_rows(jobs(spark, data_dir).drop("remarks"), ["job_id"], ("loaded_at", "file_id", "source_row"))
+    cur = cur.where((F.year("job_date") >= 1900) & clean_value(cur, "qo_before").isNotNull())
+    later = F.col("job_date") >= F.lit(PREDICTED_FROM).cast("timestamp_ntz")
+    model = learn_outcomes(cur.where(~later), "qo_before", "qo_after", PLANNED_MEASURES, PLANNED_LABELS)
+    if model is not None:
+        model.save(new_folder(spark, "job_outcome_model"))
+    found = predict_outcomes(model, cur.where(later), "qo_before", PLANNED_MEASURES, PLANNED_LABELS)
+    return found.select("job_id", "qo_before", clean_value(found, "qo_after").alias("actual"), "predicted")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellmetrics.functions import month_label
-from wellmetrics.operators import current, kpis, profiling, stats, trends
+from wellmetrics.operators import current, kpis, profiling, stats, trends, volumes
 from wellmetrics.operators.common import clean_value
 from wellmetrics.plans.sqltext import fin, latest_first
 from wellmetrics.plans.tables import READING_COLUMNS, readings
@@ -105,3 +105,24 @@ def production_decline_by_well(spark: SparkSession, data_dir: str) -> DataFrame:
         "well_id", "buckets", F.col("slope").alias("monthly_change"), "intercept", "r2", "direction",
         "p_value", "significant",
     )
+
+
+def monthly_well_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The oil each well produced per month and in total, with days between its readings filled in, for revenue and
+    reserves reports."""
+    # Versions of a reading that are equal in these columns give the same volumes.
+    cur = current_readings(readings(spark, data_dir).select("reading_id", "well_id", "reading_date", "oil_bbl", "recorded_at"))
+    return volumes.monthly_volumes(cur)
+
+
+MONTHLY_WELL_VOLUMES_SQL = f"""
+WITH d AS (SELECT well_id, CAST(reading_date AS DATE) AS day, avg(oil_bbl) AS rate FROM ({_CURRENT_READINGS_SQL})
+           WHERE reading_date >= TIMESTAMP '1900-01-01' AND isfinite(oil_bbl) AND oil_bbl >= 0 GROUP BY ALL),
+s AS (SELECT *, coalesce(lead(day) OVER w - day, 1) AS gap, coalesce(lead(rate) OVER w, rate) AS next_rate
+      FROM d WINDOW w AS (PARTITION BY well_id ORDER BY day)),
+e AS (SELECT *, unnest(range(gap)) AS i FROM s),
+m AS (SELECT well_id, strftime(day + CAST(i AS INTEGER), '%Y-%m') AS month, sum(rate + (next_rate - rate) * i / gap) AS volume,
+             count(*) AS days, count(*) FILTER (WHERE i = 0) AS measured_days
+      FROM e GROUP BY ALL)
+SELECT *, sum(volume) OVER (PARTITION BY well_id ORDER BY month) AS cumulative FROM m
+"""
