@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellmetrics.llm.components import comparison_cells, sized_for_join
@@ -232,13 +232,20 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = LEN
     # What stands before each span and after the last.
     begins = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s.after))
     ends = F.concat(F.transform(spans, lambda s: s["first"]), F.array(size))
-    gaps = F.zip_with(begins, ends, lambda b, e: F.substring(text, (b + 1).cast("int"), (e - b).cast("int")))
+    gaps = F.zip_with(begins, ends, lambda b, e: F.struct((b + 1).cast("int").alias("at"), (e - b).cast("int").alias("length")))
     removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s.after - s["first"])
-    kept = F.aggregate(gaps, F.lit(b""), lambda all_kept, gap: F.concat(all_kept, gap))
-    return joined.select(
-        "row.*",
+
+    def without_spans(whole: Column) -> Column:
+        # Only texts can be joined in one go, so the bytes are written as hex for that.
+        return F.unhex(F.array_join(F.transform(gaps, lambda g: F.hex(F.substring(whole, g["at"], g["length"]))), ""))
+
+    # As the element of an array, the text is encoded once and not for every gap.
+    kept = F.when(F.size(spans) == 0, text).otherwise(F.transform(F.array(text), without_spans)[0])
+    found = joined.select(
+        "row",
         size.alias("n_bytes"),
         removed.alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
         kept.alias("kept"),
     )
+    return found.select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
