@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from wellmetrics.operators import current
-from wellmetrics.plans.ingest import apply_uploads
+from wellmetrics.plans.ingest import MERGES, apply_uploads
 from wellmetrics.sources.versioned import VersionedTable
 from wellmetrics.streaming import readings as stream_jobs
 
@@ -132,3 +132,15 @@ def test_merges_leave_other_parts_alone(spark):
     assert {p for p in before if before[p] == after[p]} == {-1, 0} and before[1] != after[1]
     assert {tuple(r) for r in table.read().collect()} == {(1, 1, "a"), (15, 1, "b"), (-3, 1, "c"), (16, 1, "new")}
     assert table.read(before=1).count() == 3 and table.committed(2)
+
+
+def test_many_uploads_take_few_merges(spark):
+    n = 401
+    day = dt.datetime(2020, 1, 1)
+    rows = spark.range(n).selectExpr("id % 7 AS job_id", "id AS file_id", "1 AS source_row", "timestamp_ntz'2020-01-01' AS loaded_at", "id * 1.5D AS cost_usd")
+    files = spark.createDataFrame([(f, day) for f in range(n)], "file_id long, uploaded_at timestamp_ntz")
+    root = os.path.join(tempfile.mkdtemp(prefix="upsert-test-"), "jobs")
+    found = {r["job_id"]: r["file_id"] for r in apply_uploads(spark, rows, files, root).collect()}
+    assert found == {f % 7: f for f in range(n - 7, n)}
+    sources = [c[2] for c in VersionedTable(spark, root).commits().values()]
+    assert len(sources) <= MERGES and [f for s in sources for f in s] == list(range(n))

@@ -15,6 +15,8 @@ from wellmetrics.sources.storage import new_folder
 from wellmetrics.sources.versioned import VersionedTable
 
 JOB_ORDER = ("loaded_at", "file_id", "source_row")
+#: Each merge reads all uploads, so their number is bounded and not that of the files in one merge.
+MERGES = 4
 FILES_PER_MERGE = 100
 
 
@@ -91,21 +93,25 @@ SELECT job_id, file_id, source_row, reason IS NULL AS valid, reason FROM (
 """
 
 
-def apply_uploads(spark: SparkSession, rows: DataFrame, files: DataFrame, root: str, files_per_merge: int = FILES_PER_MERGE) -> DataFrame:
+def apply_uploads(spark: SparkSession, rows: DataFrame, files: DataFrame, root: str, files_per_merge: int | None = None) -> DataFrame:
     """Merges uploaded files into the current job table under ``root``, in upload order, and returns the table.
 
     Files that wait are merged up to ``files_per_merge`` at a time, but recorded one by one: a later call, after a stop or with new uploads,
-    goes on with the first file that is not yet in the table, and merges none twice. Only parts of the table that hold jobs of these files are
+    goes on with the first file that is not yet in the table, and merges none twice. Unless given, that number is ``FILES_PER_MERGE``, or
+    more where it takes more to be done in ``MERGES`` merges. Only parts of the table that hold jobs of these files are
     rewritten. Which version of a job is kept depends on the versions alone, not on how files are put together.
     """
     target = VersionedTable(spark, root)
     done = target.sources()
     # One id per file, as in the list of the uploads.
     order = [r["file_id"] for r in files.orderBy("uploaded_at", "file_id").select("file_id").collect() if r["file_id"] not in done]
+    files_per_merge = files_per_merge or max(FILES_PER_MERGE, -(-len(order) // MERGES))
     first = max(target.commits(), default=-1) + 1
     for i in range(0, len(order), files_per_merge):
         chosen = order[i : i + files_per_merge]
-        target.merge(first + i // files_per_merge, rows.where(F.col("file_id").isin(chosen)), "job_id", JOB_ORDER, chosen)
+        waiting = spark.createDataFrame([(f,) for f in chosen], files.select("file_id").schema)
+        merged = rows.join(F.broadcast(waiting), "file_id", "left_semi")
+        target.merge(first + i // files_per_merge, merged, "job_id", JOB_ORDER, chosen)
     current_jobs = target.read()
     return rows.limit(0) if current_jobs is None else current_jobs.select(*rows.columns)
 
