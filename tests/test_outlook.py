@@ -86,6 +86,28 @@ def test_readings_are_judged_by_their_own_past(spark):
     assert outside_own_past(df.limit(0), ["value"]).count() == 0
 
 
+def test_many_wells_are_judged_together(spark, capsys):
+    wells = [None, *range(40)]
+    rows = [(100 * i + d, w, float(d % 5) + (900 if d == 20 + i % 9 else 0)) for i, w in enumerate(wells) for d in range(30)]
+    df = spark.createDataFrame(rows, "reading_id int, well_id int, value double").coalesce(1)
+    df = df.withColumn("reading_date", F.expr("date_add(date'2020-01-01', reading_id % 100)"))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        # Batches that end inside a well, with it, and that hold all wells.
+        for rows_per_batch in (7, 30, 10_000):
+            spark.conf.set(size, rows_per_batch)
+            found = outside_own_past(df, ["value"])
+            got = sorted((r["reading_id"], r["earlier"], r["lower"], r["upper"]) for r in found.collect())
+            assert [g[:2] for g in got] == [(100 * i + 20 + i % 9, 20 + i % 9) for i in range(len(wells))]
+            assert all(lower < 0 and 4 < upper < 10 for _, _, lower, upper in got)
+    finally:
+        spark.conf.set(size, before)
+    found.explain()
+    # No call of its own for each well.
+    assert "FlatMapGroups" not in capsys.readouterr().out
+
+
 def test_volumes_follow_a_straight_line_between_readings(spark):
     days = [("2023-12-30", 10.0), ("2023-12-30", 20.0), ("2024-03-02", 78.0), ("2024-02-01", -1.0), ("2024-02-01", None), ("1899-12-30", 5.0)]
     df = spark.createDataFrame([(1, d, v) for d, v in days] + [(2, "2024-05-31", 0.0)], "well_id int, d string, oil_bbl double")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -41,6 +41,18 @@ def past_fences(days: np.ndarray, values: np.ndarray, span: int) -> tuple[np.nda
     return after - first, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
 
 
+def group_numbers(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The number of each row's well and stretch, from 0, for rows in which these lie together."""
+    new = np.zeros(rows.num_rows, bool)
+    for name in ("well", "stretch"):
+        column = rows[name]
+        column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+        # Codes, so that a missing well is one of its own.
+        codes = column.dictionary_encode("encode").indices.to_numpy()
+        new[1:] |= codes[1:] != codes[:-1]
+    return np.cumsum(new)
+
+
 def outside_own_past(
     readings: DataFrame,
     measures: Sequence[str],
@@ -57,7 +69,7 @@ def outside_own_past(
     without a date too. Readings of the same or a later day have no influence.
 
     Wells are worked on in stretches of ``STRETCH`` spans, each with the span before it, so that a long history is
-    shared out among tasks.
+    shared out among tasks. A task judges many wells in one go, as most have few readings.
     """
     require_columns(readings, [key, well, date, *measures])
     day = F.datediff(F.to_date(col(date)), F.lit("1970-01-01").cast("date"))
@@ -67,11 +79,13 @@ def outside_own_past(
     )
     own, last_used = (F.floor((F.col("day") + later) / (STRETCH * span)) for later in (0, span))
     rows = rows.select("*", own.alias("own"), F.explode(F.array_distinct(F.array(own, last_used))).alias("stretch"))
+    rows = rows.repartition("well", "stretch").sortWithinPartitions("well", "stretch", "day")
     names = list(measures)
 
-    def judge(table: pa.Table) -> pa.Table:
-        table = table.sort_by("day")
+    def judge(table: pa.Table, groups: np.ndarray) -> pa.Table:
         days, judged = table["day"].to_numpy().astype(np.int64), table["own"].to_numpy() == table["stretch"].to_numpy()
+        # Days go on from one group to the next with a gap that no span reaches across.
+        days += groups * (np.ptp(days) + span + 1)
         found = []
         for i, name in enumerate(names):
             values = table[f"m{i}"].to_numpy().astype(float)
@@ -87,7 +101,24 @@ def outside_own_past(
             found.append(rows)
         return pa.concat_tables(found).select(["key", "measure", "well", "date", "value", "earlier", "lower", "upper"])
 
+    def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Many wells at a time; the last group of a batch waits for the next one, which may go on with it."""
+        held = []
+        for batch in batches:
+            groups = group_numbers(batch)
+            if not len(groups):
+                continue
+            last = int(np.searchsorted(groups, groups[-1]))
+            held.append(batch.slice(0, last))
+            if last:
+                whole = pa.Table.from_batches(held)
+                yield from judge(whole, group_numbers(whole)).to_batches()
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            whole = pa.Table.from_batches(held)
+            yield from judge(whole, group_numbers(whole)).to_batches()
+
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
     schema = f"key {kinds['key']}, measure string, well {kinds['well']}, date {kinds['date']}, value double, earlier long, lower double, upper double"
-    found = rows.groupBy("well", "stretch").applyInArrow(judge, schema)
-    return found.withColumnsRenamed({"key": key, "well": well, "date": date})
+    return rows.mapInArrow(judge_all, schema).withColumnsRenamed({"key": key, "well": well, "date": date})
