@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -144,3 +145,19 @@ def test_many_uploads_take_few_merges(spark):
     assert found == {f % 7: f for f in range(n - 7, n)}
     sources = [c[2] for c in VersionedTable(spark, root).commits().values()]
     assert len(sources) <= MERGES and [f for s in sources for f in s] == list(range(n))
+
+
+def _writing_tasks(root, batch):
+    """For each file of a batch, the number of the task that wrote it and the part it belongs to."""
+    return [(file.name.split("-")[1], file.parent.name) for file in Path(root).glob(f"batch={batch}-*/*/*.parquet")]
+
+
+def test_many_parts_are_merged_by_as_many_tasks(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.merge(0, spark.range(4000).select("id", F.lit(1).alias("version")), "id", ("version",), width=100)
+    files = _writing_tasks(tmp_path, 0)
+    assert len({part for _, part in files}) == 40
+    assert len({task for task, _ in files}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A task holds neighbouring ids, so it writes few parts.
+    assert len(files) < 80
+    assert table.read().count() == 4000
