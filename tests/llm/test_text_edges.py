@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from wellmetrics.llm.hashing import mixed
 from wellmetrics.llm.languages import LanguageModel, Vote, has_letter
 from wellmetrics.llm.rendering import visible_text
-from wellmetrics.llm.similar_sets import shingle_set
+from wellmetrics.llm.similar_sets import ORDERS, first_shingles, random_orders, shingle_set
 
 
 def test_long_words_are_one_word():
@@ -43,3 +45,15 @@ def test_deep_lists_and_hidden_parts():
     assert deep.splitlines()[-1] == "after" and deep.count("- ") == 1000 and "end" in deep
     assert visible_text("<div>" * 1000 + "<section hidden>" + "<div>" * 1000 + "no" + "</div>" * 1000 + "</section>yes") == "yes"
     assert visible_text("<div hidden>" + "<span>" * 5000 + "no" + "</span>" * 5000 + "no</div>yes") == "yes"
+
+
+def test_first_shingles_of_every_order():
+    shingles = np.random.default_rng(3).integers(0, 1 << 63, 300, dtype=np.uint64)
+    flips, factors = random_orders(2)
+    first = [min(((int(s) >> 32) ^ int(flip)) * int(factor) % (1 << 32) for s in shingles) for flip, factor in zip(flips, factors, strict=True)]
+    want = []
+    for key in (0, 1):
+        for rank in first[key * ORDERS : (key + 1) * ORDERS]:
+            key = (key * 0xD6E8FEB86659FD93 + rank) % (1 << 64)
+        want.append(key)
+    assert (first_shingles(shingles, flips, factors) == mixed(np.array(want, np.uint64))).all()

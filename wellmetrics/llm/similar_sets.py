@@ -77,7 +77,8 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     total = np.full(len(words) - size + 1, np.uint64(size))
     for i in range(size):
         total = total * np.uint64(0xD6E8FEB86659FD93) + words[i : len(words) - size + 1 + i]
-    return np.unique(mixed(total))
+    total = np.sort(mixed(total))
+    return total[np.concatenate([[True], total[1:] != total[:-1]])]
 
 
 def filters_needed(threshold: float) -> int:
@@ -85,19 +86,27 @@ def filters_needed(threshold: float) -> int:
     return max(1, math.ceil(math.log(MISS) / math.log(1 - min(threshold, 0.999) ** ORDERS)))
 
 
-def first_shingles(shingles: np.ndarray, filters: int) -> np.ndarray:
-    """For each filter, a hash of the first shingles under its orders."""
+def random_orders(filters: int) -> tuple[np.ndarray, np.ndarray]:
+    """The orders of all filters: a shingle's rank is its hash with some bits flipped, times an odd factor."""
     random = np.random.default_rng(7)
-    flips = random.integers(0, 1 << 32, (filters * ORDERS, 1), dtype=np.uint32)
-    factors = random.integers(0, 1 << 31, (filters * ORDERS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    short = (shingles >> np.uint64(32)).astype(np.uint32)
-    first = np.full(filters * ORDERS, 0xFFFFFFFF, np.uint32)
-    for low in range(0, len(short), 1024):
-        ranks = short[None, low : low + 1024] ^ flips
+    flips = random.integers(0, 1 << 32, filters * ORDERS, dtype=np.uint32)
+    factors = random.integers(0, 1 << 31, filters * ORDERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    return flips, factors
+
+
+def first_shingles(shingles: np.ndarray, flips: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """For each filter, a hash of the first shingles under its orders."""
+    short = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
+    first = np.full(len(flips), 0xFFFFFFFF, np.uint32)
+    # Few ranks at a time, in the same place, so that they stay in the processor's cache.
+    space = np.empty((min(len(short), 128), len(flips)), np.uint32)
+    for low in range(0, len(short), 128):
+        part = short[low : low + 128]
+        ranks = np.bitwise_xor(part, flips, out=space[: len(part)])
         ranks *= factors
-        np.minimum(first, ranks.min(axis=1), out=first)
-    keys = np.arange(filters, dtype=np.uint64)
-    for column in first.reshape(filters, ORDERS).T:
+        np.minimum(first, ranks.min(axis=0), out=first)
+    keys = np.arange(len(flips) // ORDERS, dtype=np.uint64)
+    for column in first.reshape(-1, ORDERS).T:
         keys = keys * np.uint64(0xD6E8FEB86659FD93) + column
     return mixed(keys)
 
@@ -202,13 +211,14 @@ def similar_groups(
     kept_kinds = "".join(f", {name} {of}" for name, of in rows.dtypes[2:])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        orders = random_orders(filters)
         for batch in batches:
             sizes, nodes, keys = [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), shingle)
                 sizes.append(len(shingles))
                 nodes.append(set_node(shingles) if len(shingles) else None)
-                keys.append(first_shingles(shingles, filters).tobytes() if len(shingles) else None)
+                keys.append(first_shingles(shingles, *orders).tobytes() if len(shingles) else None)
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.binary())]
             names = ["id", "n_shingles", "node", "keys", *batch.schema.names[2:]]
             yield pa.RecordBatch.from_arrays([*columns, *batch.columns[2:]], names)

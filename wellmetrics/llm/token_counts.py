@@ -9,8 +9,7 @@ pre-tokens' frequencies. Nothing is shuffled and only the dictionary of counts i
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +34,18 @@ _BYTE_LETTERS = {b: chr(b if b in _PRINTABLE else 256 + _OTHERS.index(b)) for b
 DICTIONARY_SIZE = 1_000_000
 
 
+class Remembered(dict):
+    """Values of a function by argument, each worked out when it is first asked for."""
+
+    def __init__(self, function: Callable[[str], int]):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, argument: str) -> int:
+        value = self[argument] = self.function(argument)
+        return value
+
+
 class PieceCounter:
     """Counts the tokens of texts as a byte-level ``tokenizers`` file gives them, special strings included."""
 
@@ -46,29 +57,34 @@ class PieceCounter:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, int] = {}
-        self.words: dict[str, int] = {}
+        self.pieces = Remembered(self.piece)
+        self.words = Remembered(self.word)
         self.dictionary_size = dictionary_size
 
     def whole(self, text: str) -> int:
         return len(self.tokenizer.encode(text, add_special_tokens=False))
 
+    def piece(self, piece: str) -> int:
+        """Tokens of one pre-token."""
+        return len(self.model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_LETTERS)))
+
+    def word(self, word: str) -> int:
+        """Tokens of a word with the blank before it."""
+        if word.isalpha():
+            return self.piece(" " + word)
+        if word[-1:] in (",", ".") and word[:-1].isalpha():
+            return self.words[word[:-1]] + self.pieces[word[-1]]
+        return self.pre_tokens(" " + word)
+
     def pre_tokens(self, text: str) -> int:
         """Tokens of a text of known characters: each distinct pre-token is tokenised once."""
-        total = 0
-        for piece in _PRE_TOKENS.findall(text):
-            n = self.pieces.get(piece)
-            if n is None:
-                n = len(self.model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_LETTERS)))
-                self.pieces[piece] = n
-            total += n
-        return total
+        return sum(map(self.pieces.__getitem__, _PRE_TOKENS.findall(text)))
 
     def count(self, text: str) -> int:
         """Tokens of the text.
 
         A blank before a visible character always begins a pre-token, so the text falls apart at such
-        blanks, and equal parts are counted together.
+        blanks, and equal parts are tokenised once.
         """
         if _OTHER.search(text) or any(s in text for s in self.special):
             return self.whole(text)
@@ -78,13 +94,7 @@ class PieceCounter:
             self.pieces.clear()
             self.words.clear()
         first, *rest = text.split(" ")
-        total, words = self.pre_tokens(first), self.words
-        for word, times in Counter(rest).items():
-            n = words.get(word)
-            if n is None:
-                n = words[word] = self.pre_tokens(" " + word)
-            total += n * times
-        return total
+        return self.pre_tokens(first) + sum(map(self.words.__getitem__, rest))
 
 
 def count_tokens(
