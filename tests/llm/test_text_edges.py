@@ -8,7 +8,17 @@ import pytest
 from wellmetrics.llm.hashing import mixed
 from wellmetrics.llm.languages import LanguageModel, Vote, has_letter
 from wellmetrics.llm.rendering import visible_text
-from wellmetrics.llm.similar_sets import ORDERS, first_shingles, random_orders, shingle_set
+from wellmetrics.llm.similar_sets import (
+    HASHED_TOGETHER,
+    LONG_SET,
+    ORDERS,
+    agreement_keys,
+    first_in_bins,
+    first_shingles,
+    random_orders,
+    shingle_set,
+    shingle_sets,
+)
 
 
 def test_long_words_are_one_word():
@@ -57,3 +67,29 @@ def test_first_shingles_of_every_order():
             key = (key * 0xD6E8FEB86659FD93 + rank) % (1 << 64)
         want.append(key)
     assert (first_shingles(shingles, flips, factors) == mixed(np.array(want, np.uint64))).all()
+
+
+def test_sets_hashed_together_equal_those_of_single_texts():
+    texts = [None, "", "  ", "one", "Two words\x0b", " a b c d ", "a b c d\n", "é\x00 \x1c x y z", "w " * HASHED_TOGETHER, "last of all here"]
+    texts += [" ".join(f"w{i * j % 97}" for j in range(i)) for i in range(400)]
+    together = list(shingle_sets(texts, 3))
+    assert [list(s) for s in together] == [list(shingle_set(t, 3)) for t in texts]
+
+
+@pytest.mark.parametrize("common", [4, 60, 400, 8000])
+def test_bins_agree_as_often_as_random_orders(common):
+    random = np.random.default_rng(common)
+    agreeing = []
+    for _ in range(200):
+        shingles = random.integers(0, 1 << 63, common + common // 4, dtype=np.uint64)
+        one, other = shingles[: common + common // 8], np.delete(shingles, slice(common, common + common // 8))
+        agreeing.append((first_in_bins(one, 69) == first_in_bins(other, 69)).sum())
+    assert abs(np.mean(agreeing) - 69 * 0.8**ORDERS) < 1
+    assert min(agreeing) > 0
+
+
+def test_sets_on_both_sides_of_the_long_size_share_keys():
+    shingles = np.random.default_rng(4).integers(0, 1 << 63, LONG_SET, dtype=np.uint64)
+    orders = random_orders(69)
+    for shorter in (LONG_SET - 1, LONG_SET - 12):
+        assert np.intersect1d(agreement_keys(shingles, orders, 0.8), agreement_keys(shingles[:shorter], orders, 0.8)).size

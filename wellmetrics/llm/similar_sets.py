@@ -5,13 +5,17 @@ Under several independent orders at once, unrelated sets hardly ever agree, even
 Candidates must agree on the first shingle under each of ``ORDERS`` orders together; this filter is repeated with
 fresh orders until a pair at the threshold passes none of them with a probability below ``MISS``. Only then are
 whole sets compared, exactly.
+
+Ranking every shingle under every order is dear for long texts. Sets from ``LONG_SET`` shingles on are dealt to bins
+instead, whose first shingles agree with the same probability. Similar sets are of similar size, so sets a little
+shorter are filtered both ways and no pair falls between the two.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +33,9 @@ MISS = 1e-7
 #: Sets compared with each other in one task, and sets that all cells of a larger cluster share.
 SETS_PER_CELL = 512
 SHARED_SETS = 32
+#: Shingles from which a set is dealt to bins, and bytes of texts whose words are hashed together.
+LONG_SET = 64
+HASHED_TOGETHER = 1 << 15
 
 _BLANK = re.compile(rb"[\t-\r ]")
 _SPACE = np.zeros(256, bool)
@@ -70,15 +77,57 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
 
     A text with fewer words gives one shingle of them all; one without words gives none.
     """
-    words = word_hashes((text or "").encode("utf-8", "replace").lower())
-    if not len(words):
-        return words
-    size = min(size, len(words))
-    total = np.full(len(words) - size + 1, np.uint64(size))
+    words = word_hashes(lowered(text))
+    return distinct(run_hashes(words, min(size, len(words)))) if len(words) else words
+
+
+def lowered(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "replace").lower()
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` words."""
+    total = np.full(max(len(words) - size + 1, 0), np.uint64(size))
     for i in range(size):
-        total = total * np.uint64(0xD6E8FEB86659FD93) + words[i : len(words) - size + 1 + i]
-    total = np.sort(mixed(total))
-    return total[np.concatenate([[True], total[1:] != total[:-1]])]
+        total *= np.uint64(0xD6E8FEB86659FD93)
+        total += words[i : len(total) + i]
+    return mixed(total)
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes)
+    new = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    return hashes[new]
+
+
+def shingle_sets(texts: Iterable[str | None], size: int) -> Iterator[np.ndarray]:
+    """The ``shingle_set`` of each text; the words of short texts are hashed together."""
+    waiting, length = [], 0
+    for text in texts:
+        if len(text or "") >= HASHED_TOGETHER:
+            yield from sets_together(waiting, size)
+            yield shingle_set(text, size)
+            waiting, length = [], 0
+            continue
+        waiting.append(lowered(text))
+        length += len(waiting[-1])
+        if length >= HASHED_TOGETHER:
+            yield from sets_together(waiting, size)
+            waiting, length = [], 0
+    yield from sets_together(waiting, size)
+
+
+def sets_together(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
+    words = word_hashes(b"\n".join(texts))
+    runs = run_hashes(words, size)
+    end = 0
+    for text in texts:
+        start, end = end, end + len(text.split())
+        if end - start >= size:
+            yield distinct(runs[start : end - size + 1])
+        else:
+            yield run_hashes(words[start:end], end - start) if end > start else words[:0]
 
 
 def filters_needed(threshold: float) -> int:
@@ -105,12 +154,55 @@ def first_shingles(shingles: np.ndarray, flips: np.ndarray, factors: np.ndarray)
         ranks = np.bitwise_xor(part, flips, out=space[: len(part)])
         ranks *= factors
         np.minimum(first, ranks.min(axis=0), out=first)
-    keys = np.arange(len(flips) // ORDERS, dtype=np.uint64)
+    return filter_keys(first)
+
+
+def filter_keys(first: np.ndarray) -> np.ndarray:
+    """For each filter, a hash of its ``ORDERS`` first shingles."""
+    keys = np.arange(len(first) // ORDERS, dtype=np.uint64)
     for column in first.reshape(-1, ORDERS).T:
         keys = keys * np.uint64(0xD6E8FEB86659FD93) + column
     return mixed(keys)
 
 
+def first_in_bins(shingles: np.ndarray, filters: int) -> np.ndarray:
+    """For each filter, a hash of the first shingles in its bins.
+
+    In each turn every shingle falls into one bin, at random. A bin keeps the least of the first turn that reaches
+    it, and turns are added until every bin has one, so two sets agree in a bin as often as under a random order.
+    """
+    bins = filters * ORDERS
+    empty = np.uint64((1 << 64) - 1)
+    first = np.full(bins, empty)
+    # So many shingles leave a bin empty once in 8,000 times.
+    turns = -(-9 * bins // len(shingles))
+    done = 0
+    while first.max() == empty:
+        turn = np.arange(done, done + turns, dtype=np.uint64)[:, None]
+        dealt = shingles ^ mixed(turn + np.uint64(1))
+        dealt *= np.uint64(0x9E3779B97F4A7C15)
+        dealt ^= dealt >> np.uint64(32)
+        dealt *= np.uint64(0xBF58476D1CE4E5B9)
+        bin_of = dealt >> np.uint64(32)
+        bin_of *= np.uint64(bins)
+        bin_of >>= np.uint64(32)
+        dealt &= np.uint64(0xFFFFFFFF)
+        dealt |= turn << np.uint64(32)
+        np.minimum.at(first, bin_of.ravel().view(np.int64), dealt.ravel())
+        done += turns
+    return filter_keys(first)
+
+
+def agreement_keys(shingles: np.ndarray, orders: tuple[np.ndarray, np.ndarray], threshold: float) -> np.ndarray:
+    """Keys of which two sets at the threshold share one, but for a probability of ``MISS``."""
+    keys = []
+    if len(shingles) < LONG_SET:
+        keys.append(first_shingles(shingles, *orders))
+    if len(shingles) >= math.floor(threshold * LONG_SET):
+        keys.append(first_in_bins(shingles, len(orders[0]) // ORDERS))
+    return np.concatenate(keys)
+
+
 def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Square table of which sets have at least ``percent`` per cent of their union in common."""
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -214,11 +306,10 @@ def similar_groups(
         orders = random_orders(filters)
         for batch in batches:
             sizes, nodes, keys = [], [], []
-            for text in batch.column(1):
-                shingles = shingle_set(text.as_py(), shingle)
+            for shingles in shingle_sets((text.as_py() for text in batch.column(1)), shingle):
                 sizes.append(len(shingles))
                 nodes.append(set_node(shingles) if len(shingles) else None)
-                keys.append(first_shingles(shingles, *orders).tobytes() if len(shingles) else None)
+                keys.append(agreement_keys(shingles, orders, percent / 100).tobytes() if len(shingles) else None)
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.binary())]
             names = ["id", "n_shingles", "node", "keys", *batch.schema.names[2:]]
             yield pa.RecordBatch.from_arrays([*columns, *batch.columns[2:]], names)
@@ -228,8 +319,9 @@ def similar_groups(
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64)
-            nodes = np.repeat(batch.column(0).to_numpy(), filters)
+            parts = batch.column(1).to_pylist()
+            keys = np.frombuffer(b"".join(parts), np.int64)
+            nodes = np.repeat(batch.column(0).to_numpy(), [len(part) // 8 for part in parts])
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(nodes)], ["key", "node"])
 
     agreeing = sets.select("node", "keys").mapInArrow(spread, "key long, node long")

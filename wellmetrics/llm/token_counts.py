@@ -2,7 +2,7 @@
 
 Byte-level tokenizers split a text into pre-tokens (words with their leading blank, numbers, punctuation) and
 merge bytes within each of them only. The number of pieces of a pre-token is therefore the same wherever it
-occurs: each distinct pre-token is tokenised once per task, and a document's count is the sum over its
+occurs: each distinct pre-token is tokenised once per worker process, and a document's count is the sum over its
 pre-tokens' frequencies. Nothing is shuffled and only the dictionary of counts is held.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,8 +30,9 @@ _LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _OTHERS = [b for b in range(256) if b not in _PRINTABLE]
 _BYTE_LETTERS = {b: chr(b if b in _PRINTABLE else 256 + _OTHERS.index(b)) for b in range(256)}
+_BLANK = _BYTE_LETTERS[32]
 
-#: Distinct strings remembered by a task before it starts afresh; bounds its memory, not what is counted.
+#: Distinct strings remembered by a worker process before it starts afresh; bounds its memory, not what is counted.
 DICTIONARY_SIZE = 1_000_000
 
 
@@ -71,7 +73,8 @@ class PieceCounter:
     def word(self, word: str) -> int:
         """Tokens of a word with the blank before it."""
         if word.isalpha():
-            return self.piece(" " + word)
+            # ASCII letters stand for themselves.
+            return len(self.model.tokenize(_BLANK + word)) if word.isascii() else self.piece(" " + word)
         if word[-1:] in (",", ".") and word[:-1].isalpha():
             return self.words[word[:-1]] + self.pieces[word[-1]]
         return self.pre_tokens(" " + word)
@@ -97,6 +100,12 @@ class PieceCounter:
         return self.pre_tokens(first) + sum(map(self.words.__getitem__, rest))
 
 
+@lru_cache(maxsize=1)
+def shared_counter(definition: str) -> PieceCounter:
+    """One counter for all tasks that a worker process runs, with the words that it has met."""
+    return PieceCounter(definition)
+
+
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -110,7 +119,7 @@ def count_tokens(
     kind = dict(docs.dtypes)[id_column]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(definition.value)
+        counter = shared_counter(definition.value)
         for batch in batches:
             sizes = pa.array([len(t.as_buffer()) if t.is_valid else 0 for t in batch.column(1)], pa.int64())
             tokens = pa.array([counter.count(t.as_py() or "") for t in batch.column(1)], pa.int64())
