@@ -18,7 +18,6 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -174,21 +173,24 @@ def first_in_bins(shingles: np.ndarray, filters: int) -> np.ndarray:
     bins = filters * ORDERS
     empty = np.uint64((1 << 64) - 1)
     first = np.full(bins, empty)
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
     # So many shingles leave a bin empty once in 8,000 times.
     turns = -(-9 * bins // len(shingles))
     done = 0
     while first.max() == empty:
         turn = np.arange(done, done + turns, dtype=np.uint64)[:, None]
-        dealt = shingles ^ mixed(turn + np.uint64(1))
-        dealt *= np.uint64(0x9E3779B97F4A7C15)
-        dealt ^= dealt >> np.uint64(32)
-        dealt *= np.uint64(0xBF58476D1CE4E5B9)
-        bin_of = dealt >> np.uint64(32)
-        bin_of *= np.uint64(bins)
-        bin_of >>= np.uint64(32)
-        dealt &= np.uint64(0xFFFFFFFF)
-        dealt |= turn << np.uint64(32)
-        np.minimum.at(first, bin_of.ravel().view(np.int64), dealt.ravel())
+        dealt = short ^ (mixed(turn + np.uint64(1)) >> np.uint64(32)).astype(np.uint32)
+        dealt *= np.uint32(0x9E3779B1)
+        dealt ^= dealt >> np.uint32(15)
+        dealt *= np.uint32(0x85EBCA77)
+        dealt ^= dealt >> np.uint32(13)
+        dealt *= np.uint32(0xC2B2AE3D)
+        ranks = dealt * np.uint64(bins)
+        bin_of = (ranks >> np.uint64(32)).view(np.int64)
+        # What is left below the bin's number orders the shingles of one turn.
+        ranks &= np.uint64(0xFFFFFFFF)
+        ranks |= turn << np.uint64(32)
+        np.minimum.at(first, bin_of.ravel(), ranks.ravel())
         done += turns
     return filter_keys(first)
 
@@ -330,23 +332,24 @@ def similar_groups(
     candidates = component_labels(edges).withColumnRenamed("component", "cluster")
 
     chosen = gathered(sets.select("node", "id").join(candidates, "node"))
-    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+
+    def compare(cell: pa.Table) -> pa.Table:
         found = {}
-        for node, text in zip(frame["node"], frame["text"], strict=True):
-            shingles = shingle_set(text, shingle)
+        described_again = shingle_sets((text.as_py() for text in cell.column("text")), shingle)
+        for node, shingles in zip(cell.column("node").to_pylist(), described_again, strict=True):
             # Another row may have the same id and a different text.
             if len(shingles) and set_node(shingles) == node:
                 found[node] = shingles
         if len(found) < 2:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        nodes = np.array(list(found))
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        nodes = np.array(list(found), np.int64)
         roots = linked_roots(similar_pairs(list(found.values()), percent))
         linked = roots != np.arange(len(nodes))
-        return pd.DataFrame({"a": nodes[linked], "b": nodes[roots[linked]]})
+        return pa.table({"a": nodes[linked], "b": nodes[roots[linked]]})
 
     def linked(cells: DataFrame) -> DataFrame:
         with_text = texts.join(sized_for_join(cells), "id")
-        return gathered(with_text.groupBy("cluster", "cell_a", "cell_b").applyInPandas(compare, "a long, b long"))
+        return gathered(with_text.groupBy("cluster", "cell_a", "cell_b").applyInArrow(compare, "a long, b long"))
 
     links = linked(gathered(first_cells(chosen)))
     labels = component_labels(links)

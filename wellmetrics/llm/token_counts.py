@@ -23,7 +23,8 @@ _PRE_TOKENS = re.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[0-9]+| ?(?:[^\s{_LETTERS}0-9])+|\s+(?!\S)|\s+"
 )
 _OTHER = re.compile(rf"[^\t\n\r -~{_LETTERS}{_SIGNS}]")
-_LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
+# Blanks that are followed by another one; texts of known characters have no others.
+_LOOSE_BLANKS = ("  ", " \n", " \t", " \r")
 
 # The printable character that stands for each byte in a byte-level vocabulary: itself where it is printable,
 # else the next free one from U+0100.
@@ -89,9 +90,10 @@ class PieceCounter:
         A blank before a visible character always begins a pre-token, so the text falls apart at such
         blanks, and equal parts are tokenised once.
         """
-        if _OTHER.search(text) or any(s in text for s in self.special):
+        plain = text.isascii() and text.replace("\n", " ").isprintable()
+        if not plain and _OTHER.search(text) or any(s in text for s in self.special):
             return self.whole(text)
-        if _LOOSE_BLANK.search(text):
+        if text.endswith(" ") or any(b in text for b in _LOOSE_BLANKS):
             return self.pre_tokens(text)
         if len(self.pieces) + len(self.words) > self.dictionary_size:
             self.pieces.clear()
