@@ -163,6 +163,16 @@ def test_contamination(spark, words):
     assert find_contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_contamination_groups_hits_without_their_surroundings(spark, words):
+    docs = spark.createDataFrame([(1, " ".join(words(40)))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words(20)))], "item_id long, text string")
+    plan = find_contamination(docs, benchmark)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Aggregate":
+        plan = plan.children().head()
+    grouped = plan.children().head().output().mkString(" ")
+    assert "row_key" in grouped and "near" not in grouped and "window" not in grouped
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     # Bins after three pieces have 4, 2 and 3 left; the next ones go where least is left over.
     pieces = [(6, 0, 0), (8, 1, 1), (7, 2, 2), (2, 3, 3), (3, 2, 4), (3, 5, 5), (1, 0, 0)]

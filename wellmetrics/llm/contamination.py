@@ -76,7 +76,8 @@ def find_contamination(
         F.struct(*[F.col(f"`{c}`") for c in keep], F.size("w").alias("n_words")).alias("row"),
         F.filter(F.expr(near), lambda x: x.isNotNull()).alias("places"),
     )
-    found = found.select("row_key", "row", F.explode_outer("places").alias("place"))
+    # The empty place keeps rows without any hit.
+    found = found.select("row_key", "row", F.explode(F.array_append("places", F.lit(None))).alias("place"))
     found = found.select("row_key", "row", "place.at", "place.near", folded(F.col("place.seed")).alias("seed"))
     found = found.join(windows, "seed", "left")
 
@@ -85,10 +86,12 @@ def find_contamination(
     there = F.transform(F.slice("near", F.greatest(in_near, F.lit(1)), F.col("length")), folded)
     same = (first >= 0) & (there == F.col("window"))
     hit = F.when(same, F.struct(first.alias("first"), (first + F.col("length")).alias("after")))
+    # Grouping keeps its input in memory, so words around places that turn out to be no hits must not get there.
+    found = found.select("row_key", "row", "at", hit.alias("hit"), "items").where("at is null or hit is not null")
     per_row = found.groupBy("row_key").agg(
         F.first("row").alias("row"),
-        F.array_sort(F.collect_set(hit)).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(same, F.col("items")))))).alias("items"),
+        F.array_sort(F.collect_set("hit")).alias("hits"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
     covered = F.aggregate(
         "hits",
