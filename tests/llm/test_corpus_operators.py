@@ -222,3 +222,21 @@ def test_archives_round_trip(spark, tmp_path):
     assert [c["page_id"] for c in index.find("http://b.example.org/x?y")] == [5, 9]
     assert index.payload(index.find("https://www.example.org:81/")[0]) == html.encode()
     assert index.find("http://absent.example/") == []
+
+
+def test_a_word_is_tokenised_once_whatever_signs_follow():
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), jobs.TOKENIZER_FILE)
+    if not os.path.exists(path):
+        pytest.skip("needs the vocabulary files in TOKENIZER_DIR")
+    counter = PieceCounter(open(path, encoding="utf-8").read())
+    model, asked = counter.model, []
+
+    class Model:
+        def tokenize(self, piece):
+            asked.append(piece)
+            return model.tokenize(piece)
+
+    counter.model = Model()
+    text = "a well well*** well, well?! été*** été"
+    assert counter.count(text) == counter.whole(text)
+    assert len(asked) == len(set(asked))

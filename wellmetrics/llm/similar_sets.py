@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ SHARED_SETS = 32
 LONG_SET = 64
 HASHED_TOGETHER = 1 << 15
 
+_FACTOR = 0xD6E8FEB86659FD93
+_FACTORS = np.array([pow(_FACTOR, i, 1 << 64) for i in range(ORDERS, -1, -1)], np.uint64)
+
 _BLANK = re.compile(rb"[\t-\r ]")
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -158,10 +162,15 @@ def first_shingles(shingles: np.ndarray, flips: np.ndarray, factors: np.ndarray)
 
 def filter_keys(first: np.ndarray) -> np.ndarray:
     """For each filter, a hash of its ``ORDERS`` first shingles."""
-    keys = np.arange(len(first) // ORDERS, dtype=np.uint64)
-    for column in first.reshape(-1, ORDERS).T:
-        keys = keys * np.uint64(0xD6E8FEB86659FD93) + column
-    return mixed(keys)
+    number = np.arange(len(first) // ORDERS, dtype=np.uint64)
+    return mixed(number * _FACTORS[0] + first.reshape(-1, ORDERS) @ _FACTORS[1:])
+
+
+@lru_cache(maxsize=1024)
+def dealing_turns(first: int, after: int) -> tuple[np.ndarray, np.ndarray]:
+    """The turns from ``first`` on, as the high half of a rank, and the bits that each flips."""
+    turn = np.arange(first, after, dtype=np.uint64)[:, None]
+    return turn << np.uint64(32), (mixed(turn + np.uint64(1)) >> np.uint64(32)).astype(np.uint32)
 
 
 def first_in_bins(shingles: np.ndarray, filters: int) -> np.ndarray:
@@ -178,8 +187,8 @@ def first_in_bins(shingles: np.ndarray, filters: int) -> np.ndarray:
     turns = -(-9 * bins // len(shingles))
     done = 0
     while first.max() == empty:
-        turn = np.arange(done, done + turns, dtype=np.uint64)[:, None]
-        dealt = short ^ (mixed(turn + np.uint64(1)) >> np.uint64(32)).astype(np.uint32)
+        turn, flips = dealing_turns(done, done + turns)
+        dealt = short ^ flips
         dealt *= np.uint32(0x9E3779B1)
         dealt ^= dealt >> np.uint32(15)
         dealt *= np.uint32(0x85EBCA77)
@@ -189,7 +198,7 @@ def first_in_bins(shingles: np.ndarray, filters: int) -> np.ndarray:
         bin_of = (ranks >> np.uint64(32)).view(np.int64)
         # What is left below the bin's number orders the shingles of one turn.
         ranks &= np.uint64(0xFFFFFFFF)
-        ranks |= turn << np.uint64(32)
+        ranks |= turn
         np.minimum.at(first, bin_of.ravel(), ranks.ravel())
         done += turns
     return filter_keys(first)

@@ -69,13 +69,18 @@ class PieceCounter:
 
     def piece(self, piece: str) -> int:
         """Tokens of one pre-token."""
+        if piece[0] == " " and piece[1:].isalpha():
+            return self.words[piece[1:]]
+        return self.merged(piece)
+
+    def merged(self, piece: str) -> int:
         return len(self.model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_LETTERS)))
 
     def word(self, word: str) -> int:
         """Tokens of a word with the blank before it."""
         if word.isalpha():
             # ASCII letters stand for themselves.
-            return len(self.model.tokenize(_BLANK + word)) if word.isascii() else self.piece(" " + word)
+            return len(self.model.tokenize(_BLANK + word)) if word.isascii() else self.merged(" " + word)
         if word[-1:] in (",", ".") and word[:-1].isalpha():
             return self.words[word[:-1]] + self.pieces[word[-1]]
         return self.pre_tokens(" " + word)
