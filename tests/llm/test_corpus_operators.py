@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -240,3 +242,30 @@ def test_a_word_is_tokenised_once_whatever_signs_follow():
     text = "a well well*** well, well?! été*** été"
     assert counter.count(text) == counter.whole(text)
     assert len(asked) == len(set(asked))
+
+
+def test_many_different_words_take_little_memory():
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), jobs.TOKENIZER_FILE)
+    if not os.path.exists(path):
+        pytest.skip("needs the vocabulary files in TOKENIZER_DIR")
+    counter = PieceCounter(open(path, encoding="utf-8").read())
+    letters = str.maketrans("0123456789", "abcdefghij")
+    tracemalloc.start()
+    for start in range(0, 100_000, 5_000):
+        counter.count(" ".join(str(i).translate(letters) for i in range(start, start + 5_000)))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 2_000_000
+
+
+def test_tokens_of_more_parts_than_are_remembered():
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), jobs.TOKENIZER_FILE)
+    if not os.path.exists(path):
+        pytest.skip("needs the vocabulary files in TOKENIZER_DIR")
+    counter = PieceCounter(open(path, encoding="utf-8").read(), dictionary_size=5, table_bits=3)
+    source = random.Random(4)
+    # Made-up texts: words, signs and blanks in any order.
+    bits = ["a", "Word", "été", "×", "ė", " ", " ", "  ", "\n", "\t", "'s", "'", "12", ",", ".", "–", "<|endoftext|>", "漢"]
+    texts = ["".join(source.choices(bits, k=source.randint(0, 25))) for _ in range(3000)]
+    texts += [None, " ", "long " * 40_000 + "x" * 140_000 + " " * 140_000 + "end"]
+    assert counter.counts(texts).tolist() == [counter.whole(t or "") for t in texts]

@@ -6,7 +6,7 @@ folder (``documents``, ``pages``, ``benchmark``, ``embeddings``, ``labels``).
 * ``licenses`` - licence notices in texts, also with small edits.
 * ``archives`` - WARC files of web pages with a two-level capture index.
 * ``packing`` - best-fit packing of documents into sequences under conflicts.
-* ``token_counts`` - tokens per document, counted once per distinct pre-token.
+* ``token_counts`` - tokens per document; the latest words are remembered, not tokenised again.
 * ``similar_sets`` - documents whose shingle sets are similar, as groups.
 * ``languages`` - language family, then language within it.
 * ``repeats`` - byte passages that occur more than once in the corpus.
